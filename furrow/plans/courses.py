@@ -24,6 +24,7 @@ from furrow.functions.text import trim_spaces
 from furrow.functions.time import parse_utc_z, utc_month, utc_year
 from furrow.operators import ranking, sketches, summaries, text
 from furrow.operators.profiling import profile
+from furrow.operators.similarity import near_duplicate_groups
 from furrow.sources.sinks import written
 from furrow.sources.tables import read_table
 
@@ -764,3 +765,13 @@ def title_heavy_hitters(
 
 def course_title_heavy_hitters_job(spark: SparkSession, root: str) -> DataFrame:
     return title_heavy_hitters(cleaned_courses(spark, root), stop_words(spark, root))
+
+
+def title_near_duplicates(courses: DataFrame) -> DataFrame:
+    """Groups of titles that are near copies through chains of similar titles
+    (Jaccard index of word sets at least 0.8)."""
+    return near_duplicate_groups(courses.where(F.col("course_title").isNotNull()), "course_title")
+
+
+def course_title_near_duplicates_job(spark: SparkSession, root: str) -> DataFrame:
+    return title_near_duplicates(cleaned_courses(spark, root))

@@ -46,16 +46,15 @@ def _convert(text: Column, name: str) -> Column:
     return text.try_cast(dtype)
 
 
-def parse_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """``(listings, rejects)`` from raw export lines.
+def parse_records(lines: DataFrame) -> DataFrame:
+    """Every non-header, non-empty line parsed, without removing repeated lines.
 
-    Lines repeating a ``(file_name, line_no)`` count once; line 1 of each file
-    (the header) and empty lines are skipped.  ``rejects`` holds
-    ``file_name, line_no, line, reason`` with reason ``unclosed_quote`` or
-    ``wrong_field_count``.
+    Columns: ``file_name, line_no``, the 12 typed listing fields, the raw
+    ``line`` and ``reason`` (NULL for an accepted line, else
+    ``unclosed_quote`` or ``wrong_field_count``; typed fields are NULL then).
+    Stateless, so it also runs on a stream.
     """
-    once = lines.dropDuplicates(["file_name", "line_no"])
-    body = once.where((F.col("line_no") != 1) & (F.col("line") != ""))
+    body = lines.where((F.col("line_no") != 1) & (F.col("line") != ""))
     n_quotes = F.length("line") - F.length(F.replace(F.col("line"), F.lit('"'), F.lit("")))
     fields = F.split(F.col("line"), _OUTSIDE_QUOTES_COMMA, -1)
     reason = (
@@ -63,13 +62,32 @@ def parse_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
         .when(F.size(fields) != len(LISTING_FIELDS), F.lit("wrong_field_count"))
     )
     tagged = body.select("file_name", "line_no", "line", fields.alias("_fields"), reason.alias("reason"))
-    listings = tagged.where(F.col("reason").isNull()).select(
+    accepted = F.col("reason").isNull()
+    return tagged.select(
         "file_name",
         "line_no",
         *[
-            _convert(_unquote(F.col("_fields")[i]), name).alias(name)
+            F.when(accepted, _convert(_unquote(F.col("_fields")[i]), name)).alias(name)
             for i, name in enumerate(LISTING_FIELDS)
         ],
+        "line",
+        "reason",
     )
-    rejects = tagged.where(F.col("reason").isNotNull()).select("file_name", "line_no", "line", "reason")
+
+
+def split_outcomes(records: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``(listings, rejects)`` from :func:`parse_records` output."""
+    listings = records.where(F.col("reason").isNull()).select(*TYPED_COLUMNS)
+    rejects = records.where(F.col("reason").isNotNull()).select("file_name", "line_no", "line", "reason")
     return listings, rejects
+
+
+def parse_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``(listings, rejects)`` from raw export lines.
+
+    Lines repeating a ``(file_name, line_no)`` count once; line 1 of each file
+    (the header) and empty lines are skipped.  ``rejects`` holds
+    ``file_name, line_no, line, reason`` with reason ``unclosed_quote`` or
+    ``wrong_field_count``.
+    """
+    return split_outcomes(parse_records(lines.dropDuplicates(["file_name", "line_no"])))
