@@ -36,6 +36,26 @@ def utc_month(text: str | Column, parsed: str | Column) -> Column:
     return F.when(_col(parsed).isNotNull(), F.substring(_col(text), 6, 2).cast("int"))
 
 
+def utc_wall_clock(ts: str | Column) -> Column:
+    """The UTC wall clock (TIMESTAMP_NTZ) of an instant, whatever the session zone."""
+    return F.convert_timezone(F.current_timezone(), F.lit("UTC"), _col(ts).cast("timestamp_ntz"))
+
+
 def utc_text(ts: str | Column) -> Column:
     """Render a timestamp as ``yyyy-MM-dd HH:mm:ss`` UTC wall-clock text."""
-    return F.date_format(F.to_utc_timestamp(_col(ts), F.current_timezone()), "yyyy-MM-dd HH:mm:ss")
+    return F.date_format(utc_wall_clock(ts), "yyyy-MM-dd HH:mm:ss")
+
+
+def utc_date(ts: str | Column) -> Column:
+    """The UTC calendar day of an instant."""
+    return F.to_date(utc_wall_clock(ts))
+
+
+def wall_clock_utc(col: str | Column) -> Column:
+    """A zone-less wall-clock time (TIMESTAMP_NTZ) read as UTC, as an instant (TIMESTAMP).
+
+    The wall clock is first moved from UTC to the session zone, so the cast,
+    which reads wall clocks in the session zone, lands on the UTC instant
+    whatever the session zone is.
+    """
+    return F.convert_timezone(F.lit("UTC"), F.current_timezone(), _col(col)).cast("timestamp")

@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from furrow.functions.time import utc_date
 from furrow.operators.latest import latest_per_key, previous_in_series
 from furrow.operators.quality import quarantine
 from furrow.sources.sinks import new_run_folder, write_table
@@ -120,7 +121,7 @@ def subscriber_deltas(snaps: DataFrame) -> DataFrame:
     )
     kept = latest_per_key(rows, ["course_id", "scraped_at"], ["received_at"]).drop("received_at")
     with_prev = previous_in_series(
-        kept, ["course_id"], "scraped_at", "num_subscribers", F.to_date("scraped_at"), "prev_subscribers"
+        kept, ["course_id"], "scraped_at", "num_subscribers", utc_date("scraped_at"), "prev_subscribers"
     )
     delta = F.col("num_subscribers").cast("bigint") - F.col("prev_subscribers").cast("bigint")
     return with_prev.select("course_id", "scraped_at", "num_subscribers", "prev_subscribers", delta.alias("delta"))
@@ -157,7 +158,7 @@ def daily_scrapes(snaps: DataFrame, late_after_seconds: int = LATE_AFTER_SECONDS
     """
     rows = snaps.where(F.col("scraped_at").isNotNull()).distinct()
     late = F.col("received_at") > F.col("scraped_at") + F.make_dt_interval(secs=F.lit(late_after_seconds))
-    tagged = rows.select(F.to_date("scraped_at").alias("day"), "course_id", late.alias("_late"))
+    tagged = rows.select(utc_date("scraped_at").alias("day"), "course_id", late.alias("_late"))
     return tagged.groupBy("day").agg(
         F.count(F.when(~F.col("_late"), 1)).alias("n_snapshots"),
         F.count_distinct(F.when(~F.col("_late"), F.col("course_id"))).alias("n_courses"),

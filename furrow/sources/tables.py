@@ -9,8 +9,11 @@ change results, and lets Spark prune every column a query does not name.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from furrow.functions.time import wall_clock_utc
+
 # One row per listing in a catalogue scrape, raw and untrimmed.
 COURSE_LISTING_SCHEMA = T.StructType(
     [
@@ -51,7 +54,7 @@ CATALOGUE_LINE_SCHEMA = T.StructType(
     ]
 )
 
-# Periodic re-scrapes of listing figures; times carry no zone.
+# Periodic re-scrapes of listing figures; stored times carry no zone and mean UTC.
 LISTING_SNAPSHOT_SCHEMA = T.StructType(
     [
         T.StructField("course_id", T.LongType()),
@@ -82,13 +85,26 @@ def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
+def as_instants(df: DataFrame) -> DataFrame:
+    """Zone-less times become UTC instants (TIMESTAMP); other columns pass unchanged."""
+    if not any(isinstance(f.dataType, T.TimestampNTZType) for f in df.schema.fields):
+        return df
+    return df.select(
+        *[
+            wall_clock_utc(f.name).alias(f.name) if isinstance(f.dataType, T.TimestampNTZType) else F.col(f.name)
+            for f in df.schema.fields
+        ]
+    )
+
+
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read table ``name`` from ``root`` under its declared schema.
 
+    Stored times carry no zone and mean UTC; they are returned as instants.
     Tables without a declared schema are read with the schema in their files.
     """
     reader = spark.read
     schema = SCHEMAS.get(name)
     if schema is not None:
         reader = reader.schema(schema)
-    return reader.parquet(table_path(root, name))
+    return as_instants(reader.parquet(table_path(root, name)))

@@ -6,13 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from furrow.sources.tables import as_instants
+
 
 def read_stream(spark: SparkSession, folder: str, schema: T.StructType, max_files_per_trigger: int | None) -> DataFrame:
     """Parquet files arriving in ``folder`` as a stream, oldest first."""
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(folder)
+    return as_instants(reader.parquet(folder))
 
 
 def start(writer: DataStreamWriter, checkpoint: str, trigger_once: bool, name: str) -> StreamingQuery:

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from furrow.functions.time import utc_date
 from furrow.plans.listings import FIGURES, LATE_AFTER_SECONDS
 from furrow.sources.tables import LISTING_SNAPSHOT_SCHEMA
 from furrow.streaming.common import append_batch, read_stream, start
@@ -75,11 +76,10 @@ def start_daily_scrapes(
     over all columns with a watermark on ``received_at`` bounds the state.
     """
     snaps = read_stream(spark, landing, LISTING_SNAPSHOT_SCHEMA, max_files_per_trigger)
-    # watermarks need an instant; the arrival wall clock read in the session zone is one
-    arrived = snaps.where(F.col("scraped_at").isNotNull()).withColumn("_arrived", F.col("received_at").cast("timestamp"))
-    once = arrived.withWatermark("_arrived", redelivery_window).dropDuplicates([*snaps.columns, "_arrived"])
+    once = snaps.where(F.col("scraped_at").isNotNull()).withWatermark("received_at", redelivery_window)
+    once = once.dropDuplicates(snaps.columns)
     late = F.col("received_at") > F.col("scraped_at") + F.make_dt_interval(secs=F.lit(late_after_seconds))
-    tagged = once.select(F.to_date("scraped_at").alias("day"), "course_id", late.alias("late"))
+    tagged = once.select(utc_date("scraped_at").alias("day"), "course_id", late.alias("late"))
 
     def write(batch: DataFrame, batch_id: int) -> None:
         partial = batch.groupBy("day", "course_id").agg(
