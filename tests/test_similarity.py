@@ -5,6 +5,8 @@ from __future__ import annotations
 import itertools
 import unicodedata
 
+import pytest
+
 from furrow.operators.similarity import near_duplicate_groups
 from furrow.plans.courses import cleaned_courses
 from tests.conftest import data_root
@@ -65,13 +67,23 @@ def test_chains_and_edge_cases(spark):
         "solo", "", None, "!!!",
         "p q r s t u v w x y", "p q r s t u v w x z",  # 9/11 < 0.8
         "k1 k2 k3 k4 k5 k6 k7 k8 k9", "k1 k2 k3 k4 k5 k6 k7 k8 k9 k10",  # 9/10
+        # 15 tokens with three swapped (12/18) and three extra (15/18)
+        " ".join(f"m{i}" for i in range(15)), " ".join(f"m{i}" for i in range(12)) + " q1 q2 q3",
+        " ".join(f"m{i}" for i in range(18)),
+        # long items: 25 tokens versus 21 of them (21/25) and a 20-token cousin (20/25)
+        " ".join(f"w{i}" for i in range(25)), " ".join(f"w{i}" for i in range(21)),
+        " ".join(f"w{i}" for i in range(20)), " ".join(f"w{i}" for i in range(16)) + " z1 z2 z3 z4",
+        # a 19-token item and a 16-token subset (16/19) across the two matching paths
+        " ".join(f"v{i}" for i in range(19)), " ".join(f"v{i}" for i in range(16)),
+        " ".join(f"v{i}" for i in range(16)) + " " + " ".join(f"y{i}" for i in range(5)),
     ]
     df = spark.createDataFrame([(t,) for t in titles], "course_title string")
     assert as_dict(near_duplicate_groups(df, "course_title")) == brute_groups(titles)
 
 
-def test_sample_titles_match_brute_force(spark):
-    courses = cleaned_courses(spark, f"{data_root()}/sf0.001")
+@pytest.mark.parametrize("scale", ["sf0.001", "sf0.01"])
+def test_sample_titles_match_brute_force(spark, scale):
+    courses = cleaned_courses(spark, f"{data_root()}/{scale}")
     titles = [r.course_title for r in courses.select("course_title").collect()]
     got = as_dict(near_duplicate_groups(courses, "course_title"))
     assert got == brute_groups(titles)
