@@ -16,6 +16,7 @@ def _double_text(c: Column) -> Column:
     (``10000000.0``) is used from 1e-4 up to 1e16, exponent text outside it
     (``1e+16``, ``1.5e-05``), and ``nan``/``inf`` for the special values.
     Positional text comes from the exact decimal of Java's shortest digits.
+    Both zeros print as ``0.0``: they are one value.
     """
     java = c.cast("string")
     plain = java.try_cast("decimal(38,21)").cast("string")
@@ -37,7 +38,8 @@ def _double_text(c: Column) -> Column:
         .when(F.isnan(c), F.lit("nan"))
         .when(c == float("inf"), F.lit("inf"))
         .when(c == float("-inf"), F.lit("-inf"))
-        .when(positional_range, F.when(c == 0, F.when(java.startswith("-"), F.lit("-0.0")).otherwise(F.lit("0.0"))).otherwise(plain))
+        .when(c == 0, F.lit("0.0"))
+        .when(positional_range, plain)
         .otherwise(scientific)
     )
 

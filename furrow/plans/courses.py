@@ -23,6 +23,7 @@ from furrow.functions.numeric import product_double
 from furrow.functions.text import trim_spaces
 from furrow.functions.time import parse_utc_z, utc_month, utc_year
 from furrow.operators import ranking, sketches, summaries, text
+from furrow.operators.order_stats import exact_quantiles
 from furrow.operators.profiling import profile
 from furrow.operators.similarity import near_duplicate_groups
 from furrow.sources.sinks import written
@@ -365,10 +366,14 @@ def course_subscriber_totals_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def subscriber_percentiles(courses: DataFrame) -> DataFrame:
-    """Approximate median, 90th and 99th percentile of subscribers per subject."""
-    return sketches.approx_quantiles(
-        courses, "num_subscribers", ["subject"], {"p50": 0.5, "p90": 0.9, "p99": 0.99}
-    )
+    """Median, 90th and 99th percentile of subscribers per subject (NULL subject a group).
+
+    Each is the data value at the rank nearest to ``p * n``, found exactly
+    from a fixed-size sketch bracket (see :mod:`furrow.operators.order_stats`),
+    so it meets any rank-error bound a sketch alone would.
+    """
+    picked = exact_quantiles(courses, ["subject"], "num_subscribers", {"p50": 0.5, "p90": 0.9, "p99": 0.99})
+    return picked.select("subject", *[F.col(c).cast("int").alias(c) for c in ("p50", "p90", "p99")])
 
 
 def course_subscriber_percentiles_job(spark: SparkSession, root: str) -> DataFrame:

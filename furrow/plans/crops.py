@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from furrow.functions.numeric import round_half_up
 from furrow.functions.text import trim_spaces
 from furrow.operators import ranking, sketches, summaries
-from furrow.operators.order_stats import exact_median
+from furrow.operators.order_stats import exact_median, exact_quantiles
 from furrow.operators.profiling import profile
 from furrow.operators.quality import quarantine
 from furrow.sources.sinks import new_run_folder, write_table, written
@@ -579,8 +579,9 @@ def crop_top_districts_per_state_job(spark: SparkSession, root: str) -> DataFram
 
 
 def production_quantiles(crops: DataFrame) -> DataFrame:
-    """Approximate quartiles of record production per crop."""
-    return sketches.approx_quantiles(crops, "production", ["crop"], {"p25": 0.25, "p50": 0.5, "p75": 0.75})
+    """Quartiles of record production per crop: data values at the ranks nearest
+    to ``p * n``, found exactly from a fixed-size sketch bracket."""
+    return exact_quantiles(crops, ["crop"], "production", {"p25": 0.25, "p50": 0.5, "p75": 0.75})
 
 
 def crop_production_quantiles_job(spark: SparkSession, root: str) -> DataFrame:
