@@ -44,7 +44,7 @@ def held_out(col: str = "course_id"):
     return F.col(col) % 5 == 0
 
 
-def subject_classifier(courses: DataFrame, num_features: int = 1 << 18) -> DataFrame:
+def subject_classifier(courses: DataFrame, num_features: int = 1 << 16) -> DataFrame:
     """Predicted subject for every listing with a title, learned from titles alone.
 
     Training rows are labelled listings outside the held-out ids.  Features are

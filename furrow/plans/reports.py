@@ -3,12 +3,14 @@
 The cleaned table is written first and every analysis reads the stored copy,
 so cleaning runs once and each result's lineage starts from stored files.
 Each result is a Parquet table under one report folder; the returned index
-lists every result with its location and row count.
+lists every result with its location and row count.  Results are written by
+a few concurrent Spark jobs, so small analyses overlap instead of queueing.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -65,6 +67,16 @@ CROP_ANALYSES: dict[str, Callable[[DataFrame], DataFrame]] = {
 }
 
 
+PARALLEL_WRITES = 4
+
+
+def _write_all(frames: dict[str, DataFrame], folder: str) -> list[tuple[str, str]]:
+    """Write every frame to ``folder/<name>``, a few jobs at a time; returns (name, path) in order."""
+    with ThreadPoolExecutor(max_workers=PARALLEL_WRITES) as pool:
+        paths = pool.map(lambda item: write_table(item[1], f"{folder}/{item[0]}"), frames.items())
+        return list(zip(frames, paths))
+
+
 def _index(spark: SparkSession, written: list[tuple[str, str]]) -> DataFrame:
     """One row per stored result: name, location and row count (read back from storage)."""
     frames = [
@@ -85,8 +97,7 @@ def course_catalogue_report(spark: SparkSession, root: str) -> DataFrame:
     stop_path = write_table(c.stop_words(spark, root), f"{folder}/stop_words_load")
     stop = spark.read.parquet(stop_path)
     written = [("course_catalogue_clean", cleaned_path), ("stop_words_load", stop_path)]
-    for name, analysis in COURSE_ANALYSES.items():
-        written.append((name, write_table(analysis(cleaned, stop), f"{folder}/{name}")))
+    written += _write_all({name: analysis(cleaned, stop) for name, analysis in COURSE_ANALYSES.items()}, folder)
     return _index(spark, written)
 
 
@@ -96,6 +107,5 @@ def crop_production_report(spark: SparkSession, root: str) -> DataFrame:
     cleaned_path = write_table(p.cleaned_crops(spark, root), f"{folder}/crop_records_clean")
     cleaned = spark.read.parquet(cleaned_path)
     written = [("crop_records_clean", cleaned_path)]
-    for name, analysis in CROP_ANALYSES.items():
-        written.append((name, write_table(analysis(cleaned), f"{folder}/{name}")))
+    written += _write_all({name: analysis(cleaned) for name, analysis in CROP_ANALYSES.items()}, folder)
     return _index(spark, written)
