@@ -5,7 +5,8 @@
   training rows, a model whose size does not grow with them).
 * :func:`production_regression` learns log production from crop, season,
   state, district, year and log area (a linear model on one-hot codes; the
-  normal equations are summed across tasks in one pass).
+  normal equations are summed across tasks in one pass, which suits up to a
+  few thousand codes - districts are the largest dimension).
 * :func:`district_clusters` groups districts by their mix of crops, as
   shares of sown area (k-means on one vector per district).
 
@@ -104,13 +105,18 @@ def production_regression(crops: DataFrame, holdout_year: int = REGRESSION_HOLDO
     train = sown.where(F.col("production").isNotNull() & (F.col("crop_year") != holdout_year)).withColumn(
         "label", F.log1p(F.greatest(F.col("production"), F.lit(0.0)))
     )
-    indexers = [StringIndexer(inputCol=c, outputCol=f"_{c}_i", handleInvalid="keep") for c in CATEGORICAL]
+    # one indexer for all four columns counts their values in a single pass
+    indexers = [
+        StringIndexer(
+            inputCols=CATEGORICAL, outputCols=[f"_{c}_i" for c in CATEGORICAL], handleInvalid="keep"
+        )
+    ]
     encoder = OneHotEncoder(
         inputCols=[f"_{c}_i" for c in CATEGORICAL], outputCols=[f"_{c}_v" for c in CATEGORICAL], handleInvalid="keep"
     )
     assembler = VectorAssembler(inputCols=[f"_{c}_v" for c in CATEGORICAL] + ["_log_area", "_year"], outputCol="features")
     model = Pipeline(
-        stages=[*indexers, encoder, assembler, LinearRegression(featuresCol="features", labelCol="label", regParam=1e-4)]
+        stages=[*indexers, encoder, assembler, LinearRegression(featuresCol="features", labelCol="label", regParam=1e-4, solver="normal")]
     ).fit(train)
     scored = model.transform(sown)
     predicted = F.greatest(F.expm1("prediction"), F.lit(0.0))
@@ -156,7 +162,9 @@ def district_clusters(crops: DataFrame, k: int = N_CLUSTERS, seed: int = 7) -> D
     main = shares.groupBy("state_name", "district_name").agg(
         F.max_by("crop", F.struct("_share", F.col("crop"))).alias("main_crop"), F.max("_share").alias("main_share")
     )
+    # k-means reads its input once per iteration: store the vectors instead of recomputing the pivot
     features = VectorAssembler(inputCols=crops_in_order, outputCol="features").transform(wide)
+    features = features.select("state_name", "district_name", "features").checkpoint()
     model = KMeans(k=k, seed=seed, featuresCol="features", predictionCol="cluster").fit(features)
     clustered = model.transform(features).select("state_name", "district_name", F.col("cluster").cast("int"))
     return clustered.join(main, ["state_name", "district_name"])
