@@ -780,3 +780,42 @@ def title_near_duplicates(courses: DataFrame) -> DataFrame:
 
 def course_title_near_duplicates_job(spark: SparkSession, root: str) -> DataFrame:
     return title_near_duplicates(cleaned_courses(spark, root))
+
+
+# Upper bounds of the paid price bands, in the listing currency.
+PRICE_BAND_EDGES = (50, 100, 150)
+
+
+def price_band(price: str = "price", is_paid: str = "is_paid"):
+    """``free`` (not paid, or price 0), ``under 50``, ``50-99``, ``100-149`` or ``150+``; NULL price gives NULL."""
+    p = F.col(price)
+    band = F.when((F.col(is_paid) == F.lit(False)) | (p == 0), F.lit("free"))
+    lower = 0
+    for edge in PRICE_BAND_EDGES:
+        label = f"under {edge}" if lower == 0 else f"{lower}-{edge - 1}"
+        band = band.when(p < edge, F.lit(label))
+        lower = edge
+    return band.when(p.isNotNull(), F.lit(f"{lower}+"))
+
+
+def price_bands(courses: DataFrame) -> DataFrame:
+    """Listings, subscribers and revenue per price band and level."""
+    return courses.groupBy(price_band().alias("price_band"), "level").agg(
+        F.count(F.lit(1)).alias("n_courses"),
+        F.sum("num_subscribers").alias("subscribers"),
+        F.sum(product_double("num_subscribers", "price")).alias("revenue"),
+    )
+
+
+COURSE_PRICE_BANDS_SQL = _with_courses(
+    """SELECT CASE WHEN is_paid = false OR price = 0 THEN 'free'
+            WHEN price < 50 THEN 'under 50' WHEN price < 100 THEN '50-99'
+            WHEN price < 150 THEN '100-149' WHEN price IS NOT NULL THEN '150+' END AS price_band,
+       level, count(*) AS n_courses, CAST(sum(num_subscribers) AS BIGINT) AS subscribers,
+       sum(CAST(num_subscribers AS DOUBLE) * CAST(price AS DOUBLE)) AS revenue
+FROM courses GROUP BY 1, 2"""
+)
+
+
+def course_price_bands_job(spark: SparkSession, root: str) -> DataFrame:
+    return price_bands(cleaned_courses(spark, root))

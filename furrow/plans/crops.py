@@ -620,3 +620,17 @@ WHERE CASE WHEN d.crop_mad = 0 THEN u.yield_per_area <> m.crop_median
 
 def crop_yield_outliers_job(spark: SparkSession, root: str) -> DataFrame:
     return yield_outliers(cleaned_crops(spark, root))
+
+
+def area_trend(crops: DataFrame) -> DataFrame:
+    """Sown area per crop and year, with the records that report an area."""
+    return crops.groupBy("crop_year", "crop").agg(F.sum("area").alias("area"), F.count("area").alias("n_rows"))
+
+
+CROP_AREA_TREND_SQL = _with_crops(
+    "SELECT crop_year, crop, sum(area) AS area, count(area) AS n_rows FROM crops GROUP BY crop_year, crop"
+)
+
+
+def crop_area_trend_job(spark: SparkSession, root: str) -> DataFrame:
+    return area_trend(cleaned_crops(spark, root))

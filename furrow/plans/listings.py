@@ -179,3 +179,39 @@ FROM tagged GROUP BY day
 
 def listing_daily_scrapes_job(spark: SparkSession, root: str) -> DataFrame:
     return daily_scrapes(snapshots(spark, root))
+
+
+def status_changes(snaps: DataFrame) -> DataFrame:
+    """Scrapes where a listing's status differs from its previous scrape's (NULL counts as a status).
+
+    Per (course, scrape time) the latest arrival wins, as for subscriber changes.
+    """
+    rows = snaps.where(F.col("scraped_at").isNotNull()).select("course_id", "scraped_at", "received_at", "status")
+    kept = latest_per_key(rows, ["course_id", "scraped_at"], ["received_at"]).drop("received_at")
+    kept = kept.withColumn("_seen", F.struct(F.lit(True).alias("present"), F.col("status").alias("status")))
+    with_prev = previous_in_series(kept, ["course_id"], "scraped_at", "_seen", utc_date("scraped_at"), "_prev")
+    changed = F.col("_prev").isNotNull() & ~F.col("_prev.status").eqNullSafe(F.col("status"))
+    return with_prev.where(changed).select(
+        "course_id", "scraped_at", F.col("_prev.status").alias("prev_status"), "status"
+    )
+
+
+LISTING_STATUS_CHANGES_SQL = """
+WITH kept AS (
+  SELECT course_id, scraped_at, status FROM (
+    SELECT *, row_number() OVER (PARTITION BY course_id, scraped_at
+                                 ORDER BY received_at DESC, status DESC NULLS LAST) AS r
+    FROM listing_snapshots WHERE scraped_at IS NOT NULL
+  ) WHERE r = 1
+), seq AS (
+  SELECT *, lag(status) OVER (PARTITION BY course_id ORDER BY scraped_at) AS prev_status,
+         row_number() OVER (PARTITION BY course_id ORDER BY scraped_at) AS k
+  FROM kept
+)
+SELECT course_id, scraped_at, prev_status, status FROM seq
+WHERE k > 1 AND prev_status IS DISTINCT FROM status
+"""
+
+
+def listing_status_changes_job(spark: SparkSession, root: str) -> DataFrame:
+    return status_changes(snapshots(spark, root))

@@ -42,6 +42,7 @@ CASES = [
     (c.course_title_keywords_job, c.COURSE_TITLE_KEYWORDS_SQL, ("n",)),
     (c.course_keyword_trends_job, c.COURSE_KEYWORD_TRENDS_SQL, ()),
     (c.stop_words_load_job, c.STOP_WORDS_LOAD_SQL, ()),
+    (c.course_price_bands_job, c.COURSE_PRICE_BANDS_SQL, ()),
 ]
 
 

@@ -36,6 +36,7 @@ CASES = [
     (p.crop_top_districts_per_state_job, p.CROP_TOP_DISTRICTS_PER_STATE_SQL, ()),
     (p.crop_yield_outliers_job, p.CROP_YIELD_OUTLIERS_SQL, ()),
     (p.crop_records_clean_job, p.CROP_RECORDS_CLEAN_SQL, ()),
+    (p.crop_area_trend_job, p.CROP_AREA_TREND_SQL, ()),
 ]
 
 
