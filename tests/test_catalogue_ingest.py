@@ -14,7 +14,7 @@ FIELDS = 12
 
 
 def split_line(line: str):
-    """Reference splitter: toggle on every quote, split on commas outside quotes."""
+    """Plain splitter: toggle on every quote, split on commas outside quotes."""
     fields, cur, inside = [], [], False
     for ch in line:
         if ch == '"':
@@ -63,7 +63,7 @@ def convert(fs):
     )
 
 
-def reference(rows):
+def expected_outcomes(rows):
     seen, out, rejected = set(), [], []
     for file_name, line_no, line in rows:
         if (file_name, line_no) in seen:
@@ -85,10 +85,10 @@ def _key(row):
     return tuple("<nan>" if isinstance(v, float) and math.isnan(v) else (v is None, v if v is not None else 0) for v in row)
 
 
-def test_parse_matches_reference_parser(spark):
+def test_parse_matches_plain_parser(spark):
     raw = spark.read.parquet(f"{data_root()}/odd/catalogue_lines.parquet")
     rows = [tuple(r) for r in raw.collect()]
-    want, want_rej = reference(rows)
+    want, want_rej = expected_outcomes(rows)
     listings, rejects = parse_lines(raw)
     got = [tuple(r) for r in listings.collect()]
     assert len(got) == len(want)

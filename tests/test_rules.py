@@ -14,7 +14,10 @@ from furrow.sources.tables import COURSE_LISTING_SCHEMA, CROP_RECORD_SCHEMA
 
 
 def listings(spark, rows):
-    """Raw listing rows from partial dicts; unspecified fields are NULL."""
+    """Raw listing rows from partial dicts; unspecified fields are NULL.
+
+    Titles, subjects and figures in these tests are made up for the test.
+    """
     names = [f.name for f in COURSE_LISTING_SCHEMA.fields]
     return spark.createDataFrame([tuple(r.get(n) for n in names) for r in rows], COURSE_LISTING_SCHEMA)
 

@@ -60,6 +60,7 @@ def as_dict(df):
 
 
 def test_chains_and_edge_cases(spark):
+    # made-up titles for the test
     titles = [
         "a b c d", "a b c d e", "a b c d e f", "A, b; c! d e f g",  # a chain of supersets
         "x y z w v", "x y z w u",  # Jaccard 4/6: not similar
