@@ -67,7 +67,7 @@ CROP_ANALYSES: dict[str, Callable[[DataFrame], DataFrame]] = {
 }
 
 
-PARALLEL_WRITES = 4
+PARALLEL_WRITES = 8
 
 
 def _write_all(frames: dict[str, DataFrame], folder: str) -> list[tuple[str, str]]:

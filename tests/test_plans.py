@@ -52,3 +52,32 @@ def test_no_python_in_plans(spark, job):
     text = plan(job(spark, ROOT))
     for marker in ("PythonUDF", "BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas"):
         assert marker not in text
+
+
+def _all_jobs():
+    from furrow.plans import catalogue
+
+    jobs = []
+    for module in (courses, crops, listings, catalogue):
+        jobs += [getattr(module, n) for n in sorted(dir(module)) if n.endswith("_job")]
+    return jobs
+
+
+ALL_JOBS = _all_jobs()
+FORBIDDEN = (
+    "CartesianProduct",
+    "BroadcastNestedLoopJoin",
+    "PythonUDF",
+    "BatchEvalPython",
+    "ArrowEvalPython",
+    "percentile(",
+    "collect_list",
+    "collect_set",
+)
+
+
+@pytest.mark.parametrize("job", ALL_JOBS, ids=[j.__name__ for j in ALL_JOBS])
+def test_no_pairs_python_or_gathered_groups(spark, job):
+    text = plan(job(spark, ROOT))
+    for marker in FORBIDDEN:
+        assert marker not in text, marker
