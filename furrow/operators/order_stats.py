@@ -9,9 +9,10 @@ state stays bounded:
    :data:`SMALL_GROUP_ROWS` rows - a fixed-size approximate quantile summary
    that brackets the wanted rank: ``lo`` and ``hi`` are quantiles three rank
    errors either side of it (smaller groups use their whole range);
-2. rows below ``lo`` are only counted, and rows inside ``[lo, hi]`` are reduced
-   to (value, count) pairs - at most about ``8 n / accuracy`` of them for a
-   large group, at most :data:`SMALL_GROUP_ROWS` for a small one;
+2. in one aggregate, rows below ``lo`` are only counted (as one pseudo-value
+   that sorts first) and rows inside ``[lo, hi]`` are reduced to (value, count)
+   pairs - at most about ``8 n / accuracy`` of them for a large group, at most
+   :data:`SMALL_GROUP_ROWS` for a small one;
 3. a running count over those pairs locates the value at the rank.
 
 The result is exact: the summary's rank error is at most ``n / accuracy``,
@@ -101,21 +102,14 @@ def values_at_ranks(
             )
         ).alias("_t"),
     ).select(*keys, "_t.*")
-    tagged = join_on_keys(vals, targets, keys)
-    below = (
-        tagged.where(F.col("_v") < F.col("_lo"))
-        .groupBy(*keys, "_stat")
-        .agg(F.count(F.lit(1)).alias("_below"))
-    )
-    band = (
-        tagged.where((F.col("_v") >= F.col("_lo")) & (F.col("_v") <= F.col("_hi")))
-        .groupBy(*keys, "_stat", "_rank", "_v")
-        .agg(F.count(F.lit(1)).alias("_c"))
-    )
+    tagged = join_on_keys(vals, targets, keys).where(F.col("_v") <= F.col("_hi"))
+    # rows below the bracket collapse into one pseudo-value that sorts first, so one
+    # aggregate gives both their count and the (value, count) pairs inside the bracket
+    folded = F.when(F.col("_v") < F.col("_lo"), F.lit(float("-inf"))).otherwise(F.col("_v"))
+    band = tagged.groupBy(*keys, "_stat", "_rank", folded.alias("_v")).agg(F.count(F.lit(1)).alias("_c"))
     running = Window.partitionBy(*keys, "_stat").orderBy("_v").rowsBetween(Window.unboundedPreceding, 0)
     band = (
-        join_on_keys(band, below, [*keys, "_stat"], "left")
-        .withColumn("_upto", F.coalesce("_below", F.lit(0)) + F.sum("_c").over(running))
+        band.withColumn("_upto", F.sum("_c").over(running))
         .withColumn("_from", F.col("_upto") - F.col("_c") + 1)
         .where(_holds_rank(F.col("_rank")))
     )
