@@ -4,9 +4,9 @@
   (multinomial naive Bayes over hashed word counts: one pass over the
   training rows, a model whose size does not grow with them).
 * :func:`production_regression` learns log production from crop, season,
-  state, district, year and log area (a linear model on one-hot codes; the
-  normal equations are summed across tasks in one pass, which suits up to a
-  few thousand codes - districts are the largest dimension).
+  state, district, year and log area (a linear model on one-hot codes).  Up
+  to 4096 codes the normal equations are summed across tasks in one pass;
+  beyond that - districts grow with the table - Spark switches to L-BFGS.
 * :func:`district_clusters` groups districts by their mix of crops, as
   shares of sown area (k-means on one vector per district).
 
@@ -116,7 +116,7 @@ def production_regression(crops: DataFrame, holdout_year: int = REGRESSION_HOLDO
     )
     assembler = VectorAssembler(inputCols=[f"_{c}_v" for c in CATEGORICAL] + ["_log_area", "_year"], outputCol="features")
     model = Pipeline(
-        stages=[*indexers, encoder, assembler, LinearRegression(featuresCol="features", labelCol="label", regParam=1e-4, solver="normal")]
+        stages=[*indexers, encoder, assembler, LinearRegression(featuresCol="features", labelCol="label", regParam=1e-4, solver="auto")]
     ).fit(train)
     scored = model.transform(sown)
     predicted = F.greatest(F.expm1("prediction"), F.lit(0.0))
