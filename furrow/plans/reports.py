@@ -44,6 +44,12 @@ COURSE_ANALYSES: dict[str, Callable[[DataFrame, DataFrame], DataFrame]] = {
     "course_per_month": lambda df, sw: c.per_month(df),
     "course_repeated_title_rows": lambda df, sw: c.repeated_title_rows(df),
     "course_profile": lambda df, sw: c.course_profile(df),
+    "course_revenue_by_year": lambda df, sw: c.revenue_by_year(df),
+    "course_top_per_subject": lambda df, sw: c.top_per_subject(df),
+    "course_free_or_expert": lambda df, sw: c.free_or_expert(df),
+    "course_keyword_trends": lambda df, sw: c.keyword_trends(df, sw),
+    "course_subscriber_percentiles": lambda df, sw: c.subscriber_percentiles(df),
+    "course_price_bands": lambda df, sw: c.price_bands(df),
 }
 
 CROP_ANALYSES: dict[str, Callable[[DataFrame], DataFrame]] = {
@@ -64,6 +70,15 @@ CROP_ANALYSES: dict[str, Callable[[DataFrame], DataFrame]] = {
     "crop_top_yield": p.top_yield,
     "crop_leading_state": p.leading_state,
     "crop_leading_state_in_year": lambda df: p.leading_state(df, p.PEAK_YEAR),
+    "crop_districts_per_state": p.districts_per_state,
+    "crop_rows_per_year": p.rows_per_year,
+    "crop_missing_by_state_year": p.missing_by_state_year,
+    "crop_yield_by_state_crop_year": p.yield_by_state_crop_year,
+    "crop_year_over_year": p.year_over_year,
+    "crop_share_of_state": p.share_of_state,
+    "crop_top_districts_per_state": p.top_districts_per_state,
+    "crop_production_quantiles": p.production_quantiles,
+    "crop_area_trend": p.area_trend,
 }
 
 
