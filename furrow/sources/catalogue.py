@@ -78,7 +78,9 @@ def parse_records(lines: DataFrame) -> DataFrame:
 def split_outcomes(records: DataFrame) -> tuple[DataFrame, DataFrame]:
     """``(listings, rejects)`` from :func:`parse_records` output."""
     listings = records.where(F.col("reason").isNull()).select(*TYPED_COLUMNS)
-    rejects = records.where(F.col("reason").isNotNull()).select("file_name", "line_no", "line", "reason")
+    rejects = records.where(F.col("reason").isNotNull()).select(
+        "file_name", "line_no", F.col("line").alias("text"), "reason"
+    )
     return listings, rejects
 
 
@@ -87,7 +89,7 @@ def parse_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
 
     Lines repeating a ``(file_name, line_no)`` count once; line 1 of each file
     (the header) and empty lines are skipped.  ``rejects`` holds
-    ``file_name, line_no, line, reason`` with reason ``unclosed_quote`` or
-    ``wrong_field_count``.
+    ``file_name, line_no, text, reason`` (the raw line as ``text``) with reason
+    ``unclosed_quote`` or ``wrong_field_count``.
     """
     return split_outcomes(parse_records(lines.dropDuplicates(["file_name", "line_no"])))
