@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from furrow.operators import ranking, text
+from furrow.operators import text
 from furrow.plans import courses, crops
 from tests.compare import normalise
 from tests.conftest import data_root
