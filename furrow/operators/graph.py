@@ -25,16 +25,13 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst", m
             F.min("label").alias("_n")
         )
         spread = labels.join(neighbour.withColumnRenamed("a", "vertex"), "vertex", "left").select(
-            "vertex", F.least("label", F.coalesce("_n", "label")).alias("label")
+            "vertex", F.col("label").alias("_old"), F.least("label", F.coalesce("_n", "label")).alias("label")
         )
         jumped = spread.join(
             spread.select(F.col("vertex").alias("label"), F.col("label").alias("_ll")), "label", "left"
-        ).select("vertex", F.least("label", F.coalesce("_ll", "label")).alias("label"))
+        ).select("vertex", "_old", F.least("label", F.coalesce("_ll", "label")).alias("label"))
         jumped = jumped.checkpoint()
-        changed = jumped.join(labels.withColumnRenamed("label", "_old"), "vertex").where(
-            F.col("label") != F.col("_old")
-        )
-        labels = jumped
-        if changed.isEmpty():
+        labels = jumped.select("vertex", "label")
+        if jumped.where(F.col("label") != F.col("_old")).isEmpty():
             break
     return labels.withColumnRenamed("label", "component")
