@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from furrow.functions.text import trim_spaces
 from furrow.functions.time import utc_date
 from furrow.operators.latest import latest_per_key, previous_in_series
 from furrow.operators.quality import quarantine
@@ -215,3 +216,50 @@ WHERE k > 1 AND prev_status IS DISTINCT FROM status
 
 def listing_status_changes_job(spark: SparkSession, root: str) -> DataFrame:
     return status_changes(snapshots(spark, root))
+
+
+def course_subjects(listing_rows: DataFrame) -> DataFrame:
+    """One subject per listed course id: the smallest non-NULL trimmed subject of its rows."""
+    return listing_rows.groupBy("course_id").agg(F.min(trim_spaces("subject")).alias("subject"))
+
+
+def subject_growth(snaps: DataFrame, listing_rows: DataFrame) -> DataFrame:
+    """Per UTC month of scrape and subject: listings scraped that month and the sum of
+    each one's last scraped subscriber figure in the month.
+
+    The last scrape per (course, month) is a struct-max aggregate; the subject
+    comes from a per-course aggregate of the listings, joined by course id.
+    """
+    rows = snaps.where(F.col("scraped_at").isNotNull()).select(
+        "course_id",
+        F.trunc(utc_date("scraped_at"), "month").alias("_month"),
+        "scraped_at",
+        "received_at",
+        "num_subscribers",
+    )
+    last = latest_per_key(rows, ["course_id", "_month"], ["scraped_at", "received_at"])
+    with_subject = last.join(course_subjects(listing_rows), "course_id")
+    return with_subject.groupBy(F.col("_month").alias("month"), "subject").agg(
+        F.count(F.lit(1)).alias("n_courses"), F.sum("num_subscribers").alias("subscribers")
+    )
+
+
+LISTING_SUBJECT_GROWTH_SQL = """
+WITH last AS (
+  SELECT course_id, month, num_subscribers FROM (
+    SELECT course_id, CAST(date_trunc('month', scraped_at) AS DATE) AS month, num_subscribers,
+           row_number() OVER (PARTITION BY course_id, date_trunc('month', scraped_at)
+                              ORDER BY scraped_at DESC, received_at DESC, num_subscribers DESC NULLS LAST) AS r
+    FROM listing_snapshots WHERE scraped_at IS NOT NULL
+  ) WHERE r = 1
+), subjects AS (
+  SELECT course_id, min(trim(subject, ' ')) AS subject FROM course_listings GROUP BY course_id
+)
+SELECT l.month, s.subject, count(*) AS n_courses, CAST(sum(l.num_subscribers) AS BIGINT) AS subscribers
+FROM last l JOIN subjects s USING (course_id)
+GROUP BY l.month, s.subject
+"""
+
+
+def listing_subject_growth_job(spark: SparkSession, root: str) -> DataFrame:
+    return subject_growth(snapshots(spark, root), read_table(spark, root, "course_listings"))

@@ -14,6 +14,7 @@ CASES = [
     (s.listing_subscriber_deltas_job, s.LISTING_SUBSCRIBER_DELTAS_SQL),
     (s.listing_daily_scrapes_job, s.LISTING_DAILY_SCRAPES_SQL),
     (s.listing_status_changes_job, s.LISTING_STATUS_CHANGES_SQL),
+    (s.listing_subject_growth_job, s.LISTING_SUBJECT_GROWTH_SQL),
 ]
 
 
