@@ -13,6 +13,7 @@ from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from furrow.plans import courses as c
 from furrow.plans import crops as p
@@ -95,7 +96,10 @@ def _write_all(frames: dict[str, DataFrame], folder: str) -> list[tuple[str, str
 def _index(spark: SparkSession, written: list[tuple[str, str]]) -> DataFrame:
     """One row per stored result: name, location and row count (read back from storage)."""
     frames = [
-        spark.read.parquet(path).groupBy().count().selectExpr(f"'{name}' AS result", f"'{path}' AS path", "count AS n_rows")
+        spark.read.parquet(path)
+        .groupBy()
+        .count()
+        .select(F.lit(name).alias("result"), F.lit(path).alias("path"), F.col("count").alias("n_rows"))
         for name, path in written
     ]
     out = frames[0]
