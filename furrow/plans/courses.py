@@ -778,6 +778,35 @@ def title_near_duplicates(courses: DataFrame) -> DataFrame:
     return near_duplicate_groups(courses.where(F.col("course_title").isNotNull()), "course_title")
 
 
+COURSE_TITLE_NEAR_DUPLICATES_SQL = r"""
+WITH RECURSIVE courses AS (
+  SELECT trim(course_title, ' ') AS course_title FROM course_listings WHERE course_title IS NOT NULL
+), toks AS (
+  SELECT DISTINCT list_transform(regexp_extract_all(course_title, '[\p{L}\p{N}]+'), lambda t: lower(t)) AS t
+  FROM courses
+), items AS (
+  SELECT DISTINCT array_to_string(list_filter(t, lambda x, i: list_position(t, x) = i), ' ') AS title_norm
+  FROM toks WHERE len(t) > 0
+), sets AS (
+  SELECT title_norm, string_split(title_norm, ' ') AS ts, len(string_split(title_norm, ' ')) AS n FROM items
+), pairs AS (
+  SELECT a.title_norm AS a, b.title_norm AS b
+  FROM sets a JOIN sets b
+    ON a.title_norm < b.title_norm AND 4 * greatest(a.n, b.n) <= 5 * least(a.n, b.n)
+  WHERE 5 * len(list_intersect(a.ts, b.ts)) >= 4 * (a.n + b.n - len(list_intersect(a.ts, b.ts)))
+), edges AS (
+  SELECT a, b FROM pairs UNION SELECT b, a FROM pairs
+), walk(node, start) AS (
+  SELECT DISTINCT a, a FROM edges
+  UNION
+  SELECT e.b, w.start FROM walk w JOIN edges e ON e.a = w.node
+), groups AS (
+  SELECT node AS title_norm, min(start) AS group_id FROM walk GROUP BY node
+)
+SELECT title_norm, group_id, count(*) OVER (PARTITION BY group_id) AS group_size FROM groups
+"""
+
+
 def course_title_near_duplicates_job(spark: SparkSession, root: str) -> DataFrame:
     return title_near_duplicates(cleaned_courses(spark, root))
 

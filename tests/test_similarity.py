@@ -88,3 +88,12 @@ def test_sample_titles_match_brute_force(spark, scale):
     titles = [r.course_title for r in courses.select("course_title").collect()]
     got = as_dict(near_duplicate_groups(courses, "course_title"))
     assert got == brute_groups(titles)
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_groups_match_sql(spark, scale):
+    from furrow.plans.courses import COURSE_TITLE_NEAR_DUPLICATES_SQL, course_title_near_duplicates_job
+    from tests.compare import assert_same
+
+    root = f"{data_root()}/{scale}"
+    assert_same(course_title_near_duplicates_job(spark, root), root, COURSE_TITLE_NEAR_DUPLICATES_SQL)
