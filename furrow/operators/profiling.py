@@ -125,3 +125,36 @@ def profile(df: DataFrame, cols: Sequence[str] | None = None) -> DataFrame:
         .orderBy("_pos")
         .drop("_pos")
     )
+
+
+def _sql_text(col: str, sql_type: str) -> str:
+    if sql_type in ("float", "double"):
+        return f"CASE WHEN {col} = 0 THEN '0.0' ELSE CAST({col} AS VARCHAR) END"
+    if sql_type == "timestamp":
+        return f"strftime({col}, '%Y-%m-%d %H:%M:%S')"
+    return f"CAST({col} AS VARCHAR)"
+
+
+def profile_sql(source: str, columns: Sequence[tuple[str, str]]) -> str:
+    """A DuckDB statement giving :func:`profile` of relation ``source``.
+
+    ``columns`` lists (name, type) in column order, types as :func:`profile`
+    names them.  Used to check the Spark job.
+    """
+    parts = []
+    for pos, (name, sql_type) in enumerate(columns):
+        text = _sql_text(name, sql_type)
+        parts.append(
+            f"""SELECT {pos} AS pos, '{name}' AS column_name, '{sql_type}' AS data_type, s.n_rows, s.n_null,
+       s.n_distinct, s.min_value, s.max_value, t.v AS top_value, coalesce(t.c, 0) AS top_count
+FROM (SELECT count(*) AS n_rows, count(*) - count({name}) AS n_null, count(DISTINCT {text}) AS n_distinct,
+             {_sql_text(f"min({name})", sql_type)} AS min_value, {_sql_text(f"max({name})", sql_type)} AS max_value
+      FROM {source}) s
+LEFT JOIN (SELECT {text} AS v, count(*) AS c FROM {source} WHERE {name} IS NOT NULL
+           GROUP BY 1 ORDER BY c DESC, v ASC LIMIT 1) t ON true"""
+        )
+    body = "\nUNION ALL\n".join(f"({p})" for p in parts)
+    return (
+        "SELECT column_name, data_type, n_rows, n_null, n_distinct, min_value, max_value, top_value, top_count "
+        f"FROM ({body}) ORDER BY pos"
+    )

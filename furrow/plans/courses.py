@@ -24,7 +24,7 @@ from furrow.functions.text import trim_spaces
 from furrow.functions.time import parse_utc_z, utc_month, utc_year
 from furrow.operators import ranking, sketches, summaries, text
 from furrow.operators.order_stats import exact_quantiles
-from furrow.operators.profiling import profile
+from furrow.operators.profiling import profile, profile_sql
 from furrow.operators.similarity import near_duplicate_groups
 from furrow.sources.sinks import written
 from furrow.sources.tables import read_table
@@ -376,6 +376,21 @@ def subscriber_percentiles(courses: DataFrame) -> DataFrame:
     return picked.select("subject", *[F.col(c).cast("int").alias(c) for c in ("p50", "p90", "p99")])
 
 
+COURSE_SUBSCRIBER_PERCENTILES_SQL = _with_courses(
+    """, ranked AS (
+  SELECT subject, num_subscribers AS v,
+         row_number() OVER (PARTITION BY subject ORDER BY num_subscribers) AS r,
+         count(*) OVER (PARTITION BY subject) AS n
+  FROM courses WHERE num_subscribers IS NOT NULL
+)
+SELECT subject,
+       CAST(max(v) FILTER (WHERE r = least(n, greatest(1, floor(n * 0.5 + 0.5)))) AS INTEGER) AS p50,
+       CAST(max(v) FILTER (WHERE r = least(n, greatest(1, floor(n * 0.9 + 0.5)))) AS INTEGER) AS p90,
+       CAST(max(v) FILTER (WHERE r = least(n, greatest(1, floor(n * 0.99 + 0.5)))) AS INTEGER) AS p99
+FROM ranked GROUP BY subject"""
+)
+
+
 def course_subscriber_percentiles_job(spark: SparkSession, root: str) -> DataFrame:
     return subscriber_percentiles(cleaned_courses(spark, root))
 
@@ -520,6 +535,29 @@ def course_profile(courses: DataFrame) -> DataFrame:
     return profile(courses)
 
 
+COURSE_PROFILE_SQL = (
+    f"WITH courses AS ({COURSES_CLEANED_SQL}) "
+    + profile_sql(
+        "courses",
+        [
+            ("course_id", "bigint"),
+            ("course_title", "string"),
+            ("is_paid", "boolean"),
+            ("price", "float"),
+            ("num_subscribers", "int"),
+            ("num_reviews", "int"),
+            ("num_lectures", "int"),
+            ("level", "string"),
+            ("content_duration", "float"),
+            ("published_timestamp", "timestamp"),
+            ("subject", "string"),
+            ("published_year", "int"),
+            ("published_month", "int"),
+        ],
+    )
+)
+
+
 def course_profile_job(spark: SparkSession, root: str) -> DataFrame:
     return course_profile(cleaned_courses(spark, root))
 
@@ -768,6 +806,13 @@ def title_heavy_hitters(
     return counts.where(F.col("n") >= grand * support).orderBy(F.col("n").desc(), "word")
 
 
+COURSE_TITLE_HEAVY_HITTERS_SQL = (
+    f"WITH courses AS ({COURSES_CLEANED_SQL}), {_KEYWORD_TOKENS_SQL}, "
+    "counts AS (SELECT word, count(*) AS n FROM kept GROUP BY word) "
+    "SELECT word, n FROM counts WHERE n >= (SELECT sum(n) FROM counts) * 0.005 ORDER BY n DESC, word"
+)
+
+
 def course_title_heavy_hitters_job(spark: SparkSession, root: str) -> DataFrame:
     return title_heavy_hitters(cleaned_courses(spark, root), stop_words(spark, root))
 

@@ -23,7 +23,7 @@ from furrow.functions.numeric import round_half_up
 from furrow.functions.text import trim_spaces
 from furrow.operators import ranking, sketches, summaries
 from furrow.operators.order_stats import exact_median, exact_quantiles
-from furrow.operators.profiling import profile
+from furrow.operators.profiling import profile, profile_sql
 from furrow.operators.quality import quarantine
 from furrow.sources.sinks import new_run_folder, write_table, written
 from furrow.sources.tables import read_table
@@ -119,6 +119,20 @@ def crop_profile(crops: DataFrame) -> DataFrame:
     return profile(crops)
 
 
+CROP_PROFILE_SQL = f"WITH crops AS ({CROPS_CLEANED_SQL}) " + profile_sql(
+    "crops",
+    [
+        ("state_name", "string"),
+        ("district_name", "string"),
+        ("crop_year", "int"),
+        ("season", "string"),
+        ("crop", "string"),
+        ("area", "double"),
+        ("production", "double"),
+    ],
+)
+
+
 def crop_profile_job(spark: SparkSession, root: str) -> DataFrame:
     return crop_profile(cleaned_crops(spark, root))
 
@@ -584,6 +598,20 @@ def production_quantiles(crops: DataFrame) -> DataFrame:
     return exact_quantiles(crops, ["crop"], "production", {"p25": 0.25, "p50": 0.5, "p75": 0.75})
 
 
+CROP_PRODUCTION_QUANTILES_SQL = _with_crops(
+    """, ranked AS (
+  SELECT crop, production AS v, row_number() OVER (PARTITION BY crop ORDER BY production) AS r,
+         count(*) OVER (PARTITION BY crop) AS n
+  FROM known
+)
+SELECT crop,
+       max(v) FILTER (WHERE r = least(n, greatest(1, floor(n * 0.25 + 0.5)))) AS p25,
+       max(v) FILTER (WHERE r = least(n, greatest(1, floor(n * 0.5 + 0.5)))) AS p50,
+       max(v) FILTER (WHERE r = least(n, greatest(1, floor(n * 0.75 + 0.5)))) AS p75
+FROM ranked GROUP BY crop"""
+)
+
+
 def crop_production_quantiles_job(spark: SparkSession, root: str) -> DataFrame:
     return production_quantiles(cleaned_crops(spark, root))
 

@@ -91,3 +91,19 @@ def test_heavy_hitters_bounds(spark, scale):
             assert word not in got
     for word, n in got.items():
         assert abs(n - exact[word]) <= 0.001 * total
+
+
+@pytest.mark.parametrize("scale", SCALES)
+@pytest.mark.parametrize(
+    "job,sql",
+    [
+        (courses.course_subscriber_percentiles_job, courses.COURSE_SUBSCRIBER_PERCENTILES_SQL),
+        (crops.crop_production_quantiles_job, crops.CROP_PRODUCTION_QUANTILES_SQL),
+        (courses.course_title_heavy_hitters_job, courses.COURSE_TITLE_HEAVY_HITTERS_SQL),
+    ],
+    ids=["percentiles", "quantiles", "heavy_hitters"],
+)
+def test_exact_forms_match_sql(spark, scale, job, sql):
+    from tests.compare import assert_same
+
+    assert_same(job(spark, root(scale)), root(scale), sql)

@@ -72,3 +72,13 @@ def test_all_null_and_empty_columns(spark):
     assert got["b"] == ("double", 3, 0, 2, "0.0", "1.5", "1.5", 2)
     empty = spark.createDataFrame([], "a string")
     assert [tuple(r) for r in profile(empty).collect()] == [("a", "string", 0, 0, 0, None, None, None, 0)]
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_profiles_match_sql(spark, scale):
+    from furrow.plans import courses, crops
+    from tests.compare import assert_same
+
+    root = f"{data_root()}/{scale}"
+    assert_same(courses.course_profile_job(spark, root), root, courses.COURSE_PROFILE_SQL, ["column_name"])
+    assert_same(crops.crop_profile_job(spark, root), root, crops.CROP_PROFILE_SQL, ["column_name"])
