@@ -74,6 +74,10 @@ def start_daily_scrapes(
 
     Identical re-deliveries share their arrival time, so dropping duplicates
     over all columns with a watermark on ``received_at`` bounds the state.
+    Files must arrive in ``received_at`` order, as an arrival time implies:
+    a row more than ``redelivery_window`` behind the newest arrival already
+    seen is dropped by the watermark.  Late scrapes (old ``scraped_at``) are
+    fine; only out-of-order arrival is not.
     """
     snaps = read_stream(spark, landing, LISTING_SNAPSHOT_SCHEMA, max_files_per_trigger)
     once = snaps.where(F.col("scraped_at").isNotNull()).withWatermark("received_at", redelivery_window)
