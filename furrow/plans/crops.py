@@ -83,8 +83,12 @@ CROP_RECORDS_CLEAN_SQL = _with_crops("SELECT * FROM crops")
 
 
 def crop_records_clean_job(spark: SparkSession, root: str) -> DataFrame:
-    """Clean the raw records and store them as a table; returns the stored table."""
-    return written(spark, cleaned_crops(spark, root), "crop_records_clean")
+    """Clean the raw records and store them as a table partitioned by year.
+
+    Returns the stored table.  Year filters on it (a drill-down, the peaks of
+    one year) read only that year's folder.
+    """
+    return written(spark, cleaned_crops(spark, root), "crop_records_clean", partition_by=["crop_year"])
 
 
 # --------------------------------------------------------------------------- lists, counts, quality

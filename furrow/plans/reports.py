@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from furrow.plans import courses as c
 from furrow.plans import crops as p
-from furrow.sources.sinks import new_run_folder, write_table
+from furrow.sources.sinks import new_run_folder, read_stored, write_table
 
 COURSE_ANALYSES: dict[str, Callable[[DataFrame, DataFrame], DataFrame]] = {
     "course_total": lambda df, sw: c.total(df),
@@ -123,8 +123,9 @@ def course_catalogue_report(spark: SparkSession, root: str) -> DataFrame:
 def crop_production_report(spark: SparkSession, root: str) -> DataFrame:
     """Clean the records, then write the profile and every crop analysis; returns the result index."""
     folder = new_run_folder(spark, "crop_production_report")
-    cleaned_path = write_table(p.cleaned_crops(spark, root), f"{folder}/crop_records_clean")
-    cleaned = spark.read.parquet(cleaned_path)
+    fresh = p.cleaned_crops(spark, root)
+    cleaned_path = write_table(fresh, f"{folder}/crop_records_clean", partition_by=["crop_year"])
+    cleaned = read_stored(spark, cleaned_path, fresh)
     written = [("crop_records_clean", cleaned_path)]
     written += _write_all({name: analysis(cleaned) for name, analysis in CROP_ANALYSES.items()}, folder)
     return _index(spark, written)

@@ -37,11 +37,17 @@ def write_table(df: DataFrame, path: str, mode: str = "errorifexists", partition
     return path
 
 
-def written(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
-    """Write ``df`` to a new run folder and return the stored table.
+def written(spark: SparkSession, df: DataFrame, name: str, partition_by: list[str] | None = None) -> DataFrame:
+    """Write ``df`` to a new run folder and return the stored table, columns in their order.
 
     Reading back the stored table cuts the lineage: later steps start from the
-    written files, so losing an executor never recomputes the inputs.
+    written files, so losing an executor never recomputes the inputs.  With
+    ``partition_by``, filters on those columns skip whole folders when read.
     """
-    path = write_table(df, new_run_folder(spark, name))
-    return spark.read.schema(df.schema).parquet(path)
+    path = write_table(df, new_run_folder(spark, name), partition_by=partition_by)
+    return read_stored(spark, path, df)
+
+
+def read_stored(spark: SparkSession, path: str, like: DataFrame) -> DataFrame:
+    """A stored table read under the schema and column order of ``like``."""
+    return spark.read.schema(like.schema).parquet(path).select(*like.columns)
