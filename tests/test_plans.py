@@ -81,3 +81,10 @@ def test_no_pairs_python_or_gathered_groups(spark, job):
     text = plan(job(spark, ROOT))
     for marker in FORBIDDEN:
         assert marker not in text, marker
+
+
+def test_stored_clean_records_prune_years_and_push_names(spark):
+    stored = crops.crop_records_clean_job(spark, ROOT)
+    text = plan(crops.drill_down(stored))
+    assert "PartitionFilters: [isnotnull(crop_year" in text and "(crop_year" in text and "= 2015)" in text
+    assert "EqualTo(crop,Groundnut)" in text
