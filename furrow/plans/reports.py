@@ -3,7 +3,8 @@
 The cleaned table is written first and every analysis reads the stored copy,
 so cleaning runs once and each result's lineage starts from stored files.
 Each result is a Parquet table under one report folder; the returned index
-lists every result with its location and row count.  Results are written by
+lists every result with its location and row count, counted while it was
+written.  Results are written by
 a few concurrent Spark jobs, so small analyses overlap instead of queueing.
 """
 
@@ -12,7 +13,7 @@ from __future__ import annotations
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from furrow.plans import courses as c
@@ -86,36 +87,35 @@ CROP_ANALYSES: dict[str, Callable[[DataFrame], DataFrame]] = {
 PARALLEL_WRITES = 8
 
 
-def _write_all(frames: dict[str, DataFrame], folder: str) -> list[tuple[str, str]]:
-    """Write every frame to ``folder/<name>``, a few jobs at a time; returns (name, path) in order."""
+def _write_counted(frame: DataFrame, path: str) -> tuple[str, int]:
+    """Write ``frame`` and count its rows during that same write (no second scan)."""
+    seen = Observation()
+    write_table(frame.observe(seen, F.count(F.lit(1)).alias("n_rows")), path)
+    return path, seen.get["n_rows"]
+
+
+def _write_all(frames: dict[str, DataFrame], folder: str) -> list[tuple[str, str, int]]:
+    """Write every frame to ``folder/<name>``, a few jobs at a time; returns (name, path, rows) in order."""
     with ThreadPoolExecutor(max_workers=PARALLEL_WRITES) as pool:
-        paths = pool.map(lambda item: write_table(item[1], f"{folder}/{item[0]}"), frames.items())
-        return list(zip(frames, paths))
+        done = pool.map(lambda item: _write_counted(item[1], f"{folder}/{item[0]}"), frames.items())
+        return [(name, path, n) for name, (path, n) in zip(frames, done)]
 
 
-def _index(spark: SparkSession, written: list[tuple[str, str]]) -> DataFrame:
-    """One row per stored result: name, location and row count (read back from storage)."""
-    frames = [
-        spark.read.parquet(path)
-        .groupBy()
-        .count()
-        .select(F.lit(name).alias("result"), F.lit(path).alias("path"), F.col("count").alias("n_rows"))
-        for name, path in written
-    ]
-    out = frames[0]
-    for frame in frames[1:]:
-        out = out.unionByName(frame)
-    return out
+def _index(spark: SparkSession, written: list[tuple[str, str, int]]) -> DataFrame:
+    """One row per stored result: its name, location and row count."""
+    return spark.createDataFrame(written, "result string, path string, n_rows bigint")
 
 
 def course_catalogue_report(spark: SparkSession, root: str) -> DataFrame:
     """Clean the listings, then write every course analysis; returns the result index."""
     folder = new_run_folder(spark, "course_catalogue_report")
-    cleaned_path = write_table(c.cleaned_courses(spark, root), f"{folder}/course_catalogue_clean")
-    cleaned = spark.read.parquet(cleaned_path)
-    stop_path = write_table(c.stop_words(spark, root), f"{folder}/stop_words_load")
-    stop = spark.read.parquet(stop_path)
-    written = [("course_catalogue_clean", cleaned_path), ("stop_words_load", stop_path)]
+    fresh = c.cleaned_courses(spark, root)
+    cleaned_path, n_cleaned = _write_counted(fresh, f"{folder}/course_catalogue_clean")
+    cleaned = read_stored(spark, cleaned_path, fresh)
+    words = c.stop_words(spark, root)
+    stop_path, n_stop = _write_counted(words, f"{folder}/stop_words_load")
+    stop = read_stored(spark, stop_path, words)
+    written = [("course_catalogue_clean", cleaned_path, n_cleaned), ("stop_words_load", stop_path, n_stop)]
     written += _write_all({name: analysis(cleaned, stop) for name, analysis in COURSE_ANALYSES.items()}, folder)
     return _index(spark, written)
 
@@ -123,9 +123,10 @@ def course_catalogue_report(spark: SparkSession, root: str) -> DataFrame:
 def crop_production_report(spark: SparkSession, root: str) -> DataFrame:
     """Clean the records, then write the profile and every crop analysis; returns the result index."""
     folder = new_run_folder(spark, "crop_production_report")
+    # most analyses scan every year, so the report's working copy is not partitioned
     fresh = p.cleaned_crops(spark, root)
-    cleaned_path = write_table(fresh, f"{folder}/crop_records_clean", partition_by=["crop_year"])
+    cleaned_path, n_cleaned = _write_counted(fresh, f"{folder}/crop_records_clean")
     cleaned = read_stored(spark, cleaned_path, fresh)
-    written = [("crop_records_clean", cleaned_path)]
+    written = [("crop_records_clean", cleaned_path, n_cleaned)]
     written += _write_all({name: analysis(cleaned) for name, analysis in CROP_ANALYSES.items()}, folder)
     return _index(spark, written)
