@@ -9,6 +9,47 @@ from furrow.sources.sinks import new_run_folder, write_table
 from furrow.sources.tables import read_table
 
 
+# The same parse in DuckDB, whose regular expressions have no lookahead: split at every
+# comma, then join pieces back while the running count of quotes is odd.
+COURSE_CSV_INGEST_SQL = r"""
+WITH lines AS (
+  SELECT DISTINCT file_name, line_no, line FROM catalogue_lines WHERE line_no <> 1 AND line <> ''
+), pieces AS (
+  SELECT file_name, line_no, line, p.piece, p.i
+  FROM lines, LATERAL (SELECT unnest(string_split(line, ',')) AS piece,
+                              generate_subscripts(string_split(line, ','), 1) AS i) p
+), marked AS (
+  SELECT *, sum(length(piece) - length(replace(piece, '"', ''))) OVER w AS quotes_upto
+  FROM pieces WINDOW w AS (PARTITION BY file_name, line_no ORDER BY i)
+), fielded AS (
+  SELECT *, coalesce(sum(CASE WHEN quotes_upto % 2 = 0 THEN 1 ELSE 0 END) OVER
+           (PARTITION BY file_name, line_no ORDER BY i ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS f
+  FROM marked
+), fields AS (
+  SELECT file_name, line_no, f, string_agg(piece, ',' ORDER BY i) AS raw
+  FROM fielded GROUP BY file_name, line_no, f
+), per_line AS (
+  SELECT l.file_name, l.line_no,
+         (length(l.line) - length(replace(l.line, '"', ''))) % 2 = 1 AS unclosed,
+         list(CASE WHEN length(raw) >= 2 AND starts_with(raw, '"') AND ends_with(raw, '"')
+                   THEN replace(raw[2:length(raw) - 1], '""', '"') ELSE raw END ORDER BY f) AS vals
+  FROM lines l JOIN fields USING (file_name, line_no)
+  GROUP BY l.file_name, l.line_no, l.line
+), accepted AS (
+  SELECT file_name, line_no, list_transform(vals, lambda v: nullif(v, '')) AS v
+  FROM per_line WHERE NOT unclosed AND len(vals) = 12
+)
+SELECT file_name, line_no,
+       TRY_CAST(v[1] AS BIGINT) AS course_id, v[2] AS course_title, v[3] AS url,
+       CASE lower(v[4]) WHEN 'true' THEN true WHEN 'false' THEN false END AS is_paid,
+       TRY_CAST(v[5] AS FLOAT) AS price, TRY_CAST(v[6] AS INTEGER) AS num_subscribers,
+       TRY_CAST(v[7] AS INTEGER) AS num_reviews, TRY_CAST(v[8] AS INTEGER) AS num_lectures,
+       v[9] AS level, TRY_CAST(v[10] AS FLOAT) AS content_duration, v[11] AS published_timestamp,
+       v[12] AS subject
+FROM accepted
+"""
+
+
 def course_csv_ingest_job(spark: SparkSession, root: str) -> DataFrame:
     """Parse every export line; write typed listings and the quarantine as tables.
 

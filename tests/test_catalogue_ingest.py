@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 
 import numpy as np
+import pytest
 
 from furrow.plans.catalogue import course_csv_ingest_job
 from furrow.sources.catalogue import parse_lines
@@ -126,3 +127,12 @@ def test_job_writes_listings(spark):
     assert out.columns[:3] == ["file_name", "line_no", "course_id"]
     assert out.count() > 0
     assert out.groupBy("file_name", "line_no").count().where("count > 1").count() == 0
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_ingest_matches_sql(spark, scale):
+    from furrow.plans.catalogue import COURSE_CSV_INGEST_SQL
+    from tests.compare import assert_same
+
+    root = f"{data_root()}/{scale}"
+    assert_same(course_csv_ingest_job(spark, root), root, COURSE_CSV_INGEST_SQL)
