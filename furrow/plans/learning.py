@@ -19,7 +19,7 @@ from __future__ import annotations
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import HashingTF, IDF, NGram, OneHotEncoder, RegexTokenizer, StringIndexer, VectorAssembler
+from pyspark.ml.feature import HashingTF, NGram, OneHotEncoder, RegexTokenizer, StringIndexer, VectorAssembler
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -49,7 +49,8 @@ def subject_classifier(courses: DataFrame, num_features: int = 1 << 16) -> DataF
     """Predicted subject for every listing with a title, learned from titles alone.
 
     Training rows are labelled listings outside the held-out ids.  Features are
-    lower-cased word and word-pair counts, hashed, weighted by IDF.
+    lower-cased word and word-pair counts, hashed; fitting is one aggregation
+    pass (IDF weighting was measured to add a pass without improving accuracy).
     """
     titled = courses.where(F.col("course_title").isNotNull()).select(
         "course_id", "course_title", subject_label().alias("label")
@@ -61,8 +62,7 @@ def subject_classifier(courses: DataFrame, num_features: int = 1 << 16) -> DataF
             NGram(n=2, inputCol="_words", outputCol="_pairs"),
             HashingTF(inputCol="_words", outputCol="_tf1", numFeatures=num_features),
             HashingTF(inputCol="_pairs", outputCol="_tf2", numFeatures=num_features),
-            VectorAssembler(inputCols=["_tf1", "_tf2"], outputCol="_tf"),
-            IDF(inputCol="_tf", outputCol="features"),
+            VectorAssembler(inputCols=["_tf1", "_tf2"], outputCol="features"),
             NaiveBayes(modelType="multinomial", smoothing=0.5, featuresCol="features", labelCol="label"),
         ]
     )
