@@ -8,8 +8,10 @@ Two passes over the data, both map-side combined:
    ``groupBy`` counts each value; a second, much smaller aggregate over those
    counts gives the number of distinct values and the commonest one.
 
-The commonest value is picked with ``min_by`` on (-count, text), so ties go to
-the smallest text without sorting any column's values.
+The commonest value is the smallest text among the values with the column's
+highest count; only those candidates are rewritten into their final text,
+so the text rewriting runs on a few rows per column rather than on every
+distinct value.
 """
 
 from __future__ import annotations
@@ -93,20 +95,24 @@ def profile(df: DataFrame, cols: Sequence[str] | None = None) -> DataFrame:
         .groupBy("column_name", "_value")
         .agg(F.count(F.lit(1)).alias("_count"))
     )
-    # Rewrite floating-point group values into their final text (a few rows per column).
+    per_value = value_counts.groupBy("column_name").agg(
+        F.count(F.lit(1)).alias("n_distinct"), F.max("_count").alias("_max")
+    )
+    # Only values with the column's highest count can be its commonest value, so only
+    # they are rewritten into their final text, where floating-point text differs.
+    candidates = value_counts.join(per_value.select("column_name", "_max"), "column_name").where(
+        F.col("_count") == F.col("_max")
+    )
     floating = [c for c in cols if isinstance(types[c], (T.DoubleType, T.FloatType))]
     final_text = F.col("_value")
     for c in floating:
         final_text = F.when(
             F.col("column_name") == c, value_text(F.col("_value").cast(types[c]), types[c])
         ).otherwise(final_text)
-    value_counts = value_counts.withColumn("_value", final_text)
-    tops = value_counts.groupBy("column_name").agg(
-        F.count(F.lit(1)).alias("n_distinct"),
-        F.min_by(
-            F.struct(F.col("_value").alias("top_value"), F.col("_count").alias("top_count")),
-            F.struct((-F.col("_count")).alias("c"), F.col("_value").alias("v")),
-        ).alias("_top"),
+    tops = (
+        candidates.groupBy("column_name")
+        .agg(F.min(final_text).alias("top_value"), F.max("_count").alias("top_count"))
+        .join(per_value.select("column_name", "n_distinct"), "column_name")
     )
     return (
         per_column.join(tops, "column_name", "left")
@@ -119,8 +125,8 @@ def profile(df: DataFrame, cols: Sequence[str] | None = None) -> DataFrame:
             F.coalesce("n_distinct", F.lit(0)).alias("n_distinct"),
             "min_value",
             "max_value",
-            F.col("_top.top_value").alias("top_value"),
-            F.coalesce(F.col("_top.top_count"), F.lit(0)).alias("top_count"),
+            "top_value",
+            F.coalesce("top_count", F.lit(0)).alias("top_count"),
         )
         .orderBy("_pos")
         .drop("_pos")
