@@ -893,3 +893,27 @@ FROM courses GROUP BY 1, 2"""
 
 def course_price_bands_job(spark: SparkSession, root: str) -> DataFrame:
     return price_bands(cleaned_courses(spark, root))
+
+
+def subject_keywords(
+    courses: DataFrame, stopwords: DataFrame, k: int = 10, exclude: Sequence[str] = GENERIC_COURSE_WORDS
+) -> DataFrame:
+    """The ``k`` most frequent title words of each subject (NULL subject a group),
+    under the keyword rules; ties by word."""
+    counts = text.word_frequencies(courses, "course_title", stopwords, exclude, group_by=["subject"])
+    ranked = ranking.top_k_per_group(counts, ["subject"], [F.col("n").desc(), F.col("word").asc()], k)
+    return ranked.select("subject", F.col("rank").cast("int").alias("rank"), "word", "n")
+
+
+COURSE_SUBJECT_KEYWORDS_SQL = (
+    f"WITH courses AS ({COURSES_CLEANED_SQL}), "
+    + _KEYWORD_TOKENS_SQL.replace("SELECT published_year, lower(", "SELECT subject, lower(")
+    + ", counts AS (SELECT subject, word, count(*) AS n FROM kept GROUP BY subject, word) "
+    "SELECT subject, CAST(rank AS INTEGER) AS rank, word, n FROM ("
+    "SELECT *, row_number() OVER (PARTITION BY subject ORDER BY n DESC, word ASC) AS rank FROM counts"
+    ") WHERE rank <= 10"
+)
+
+
+def course_subject_keywords_job(spark: SparkSession, root: str) -> DataFrame:
+    return subject_keywords(cleaned_courses(spark, root), stop_words(spark, root))

@@ -666,3 +666,28 @@ CROP_AREA_TREND_SQL = _with_crops(
 
 def crop_area_trend_job(spark: SparkSession, root: str) -> DataFrame:
     return area_trend(cleaned_crops(spark, root))
+
+
+def season_mix(crops: DataFrame) -> DataFrame:
+    """Known; each season's total and share of a crop's production in a state.
+
+    The shares come from a window over the (state, crop) seasons - at most six
+    rows each - after the totals are aggregated.
+    """
+    totals = summaries.sum_by(known(crops), ["state_name", "crop", "season"], "production", "total")
+    crop_sum = F.sum("total").over(Window.partitionBy("state_name", "crop"))
+    with_sum = totals.withColumn("_crop", crop_sum)
+    return with_sum.withColumn("share", F.when(F.col("_crop") != 0, F.col("total") / F.col("_crop"))).drop("_crop")
+
+
+CROP_SEASON_MIX_SQL = _with_crops(
+    """, totals AS (SELECT state_name, crop, season, sum(production) AS total FROM known GROUP BY ALL)
+SELECT state_name, crop, season, total,
+       CASE WHEN sum(total) OVER (PARTITION BY state_name, crop) <> 0
+            THEN total / sum(total) OVER (PARTITION BY state_name, crop) END AS share
+FROM totals"""
+)
+
+
+def crop_season_mix_job(spark: SparkSession, root: str) -> DataFrame:
+    return season_mix(cleaned_crops(spark, root))

@@ -43,6 +43,7 @@ CASES = [
     (c.course_keyword_trends_job, c.COURSE_KEYWORD_TRENDS_SQL, ()),
     (c.stop_words_load_job, c.STOP_WORDS_LOAD_SQL, ()),
     (c.course_price_bands_job, c.COURSE_PRICE_BANDS_SQL, ()),
+    (c.course_subject_keywords_job, c.COURSE_SUBJECT_KEYWORDS_SQL, ()),
 ]
 
 

@@ -37,6 +37,7 @@ CASES = [
     (p.crop_yield_outliers_job, p.CROP_YIELD_OUTLIERS_SQL, ()),
     (p.crop_records_clean_job, p.CROP_RECORDS_CLEAN_SQL, ()),
     (p.crop_area_trend_job, p.CROP_AREA_TREND_SQL, ()),
+    (p.crop_season_mix_job, p.CROP_SEASON_MIX_SQL, ()),
 ]
 
 
