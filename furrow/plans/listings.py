@@ -263,3 +263,45 @@ GROUP BY l.month, s.subject
 
 def listing_subject_growth_job(spark: SparkSession, root: str) -> DataFrame:
     return subject_growth(snapshots(spark, root), read_table(spark, root, "course_listings"))
+
+
+def price_changes(snaps: DataFrame) -> DataFrame:
+    """Scrapes where a listing's price or paid flag differs from its previous scrape's
+    (NULLs count as values); the latest arrival per (course, scrape time) wins."""
+    rows = snaps.where(F.col("scraped_at").isNotNull()).select(
+        "course_id", "scraped_at", "received_at", "price", "is_paid"
+    )
+    kept = latest_per_key(rows, ["course_id", "scraped_at"], ["received_at"]).drop("received_at")
+    kept = kept.withColumn("_seen", F.struct(F.col("price").alias("price"), F.col("is_paid").alias("is_paid")))
+    with_prev = previous_in_series(kept, ["course_id"], "scraped_at", "_seen", utc_date("scraped_at"), "_prev")
+    changed = F.col("_prev").isNotNull() & ~(
+        F.col("_prev.price").eqNullSafe(F.col("price")) & F.col("_prev.is_paid").eqNullSafe(F.col("is_paid"))
+    )
+    return with_prev.where(changed).select(
+        "course_id",
+        "scraped_at",
+        F.col("_prev.price").alias("prev_price"),
+        "price",
+        F.col("_prev.is_paid").alias("prev_is_paid"),
+        "is_paid",
+    )
+
+
+LISTING_PRICE_CHANGES_SQL = """
+WITH kept AS (
+  SELECT course_id, scraped_at, price, is_paid FROM (
+    SELECT *, row_number() OVER (PARTITION BY course_id, scraped_at
+                                 ORDER BY received_at DESC, price DESC NULLS LAST, is_paid DESC NULLS LAST) AS r
+    FROM listing_snapshots WHERE scraped_at IS NOT NULL
+  ) WHERE r = 1
+), seq AS (
+  SELECT *, lag(price) OVER w AS prev_price, lag(is_paid) OVER w AS prev_is_paid, row_number() OVER w AS k
+  FROM kept WINDOW w AS (PARTITION BY course_id ORDER BY scraped_at)
+)
+SELECT course_id, scraped_at, prev_price, price, prev_is_paid, is_paid FROM seq
+WHERE k > 1 AND (prev_price IS DISTINCT FROM price OR prev_is_paid IS DISTINCT FROM is_paid)
+"""
+
+
+def listing_price_changes_job(spark: SparkSession, root: str) -> DataFrame:
+    return price_changes(snapshots(spark, root))

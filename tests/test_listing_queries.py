@@ -15,6 +15,7 @@ CASES = [
     (s.listing_daily_scrapes_job, s.LISTING_DAILY_SCRAPES_SQL),
     (s.listing_status_changes_job, s.LISTING_STATUS_CHANGES_SQL),
     (s.listing_subject_growth_job, s.LISTING_SUBJECT_GROWTH_SQL),
+    (s.listing_price_changes_job, s.LISTING_PRICE_CHANGES_SQL),
 ]
 
 
