@@ -6,32 +6,49 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
+def _undirected(edges: DataFrame) -> DataFrame:
+    both = edges.union(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
+    return both.where(F.col("a") != F.col("b")).distinct()
+
+
 def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst", max_rounds: int = 100) -> DataFrame:
-    """``(vertex, component)`` for every vertex of ``edges``; the component is
-    its smallest vertex.
-
-    Each round sends every vertex the smaller label of its neighbours, then
-    jumps each label to its own label's label, which halves path lengths, so
-    rounds grow with the logarithm of a component's diameter.  Every round's
-    labels are checkpointed to the session's checkpoint folder, which keeps
-    the plan short and lets a lost executor resume from the last round.
+    """``(vertex, component)`` for every vertex of ``edges`` (self-loops aside);
+    the component is its smallest vertex.
+
+    Alternates the large-star and small-star steps (Kiveris et al., SoCC 2014),
+    which need O(log^2 n) rounds even on long paths:
+
+    * large-star: every vertex links each larger neighbour to the smallest
+      vertex of its neighbourhood;
+    * small-star: every vertex links itself and each smaller neighbour to the
+      smallest of them.
+
+    Each step is an aggregate (a neighbourhood minimum) and a join back to the
+    edges, so no vertex's neighbours are ever gathered in one place.  Each
+    step's edges are checkpointed to the session's checkpoint folder, which
+    keeps plans short and lets a lost executor resume from the last step.
+    The loop stops when a round leaves the edges unchanged; every component
+    is then a star around its smallest vertex.
     """
-    both = edges.select(F.col(src).alias("a"), F.col(dst).alias("b")).where(F.col("a") != F.col("b"))
-    both = both.union(both.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct().checkpoint()
-    labels = both.groupBy("a").agg(F.least(F.col("a"), F.min("b")).alias("label")).withColumnRenamed("a", "vertex")
-    labels = labels.checkpoint()
+    current = _undirected(edges.select(F.col(src).alias("a"), F.col(dst).alias("b"))).checkpoint()
     for _ in range(max_rounds):
-        neighbour = both.join(labels.withColumnRenamed("vertex", "b"), "b").groupBy("a").agg(
-            F.min("label").alias("_n")
+        low = current.groupBy("a").agg(F.least(F.col("a"), F.min("b")).alias("m"))
+        large = current.join(low, "a").where(F.col("b") > F.col("a")).select(
+            F.col("b").alias("a"), F.col("m").alias("b")
         )
-        spread = labels.join(neighbour.withColumnRenamed("a", "vertex"), "vertex", "left").select(
-            "vertex", F.col("label").alias("_old"), F.least("label", F.coalesce("_n", "label")).alias("label")
+        large = _undirected(large).checkpoint()
+        smaller = large.where(F.col("b") < F.col("a"))
+        low_small = smaller.groupBy("a").agg(F.min("b").alias("m"))
+        small = smaller.join(low_small, "a").select(F.col("b").alias("a"), F.col("m").alias("b")).union(
+            low_small.select("a", F.col("m").alias("b"))
         )
-        jumped = spread.join(
-            spread.select(F.col("vertex").alias("label"), F.col("label").alias("_ll")), "label", "left"
-        ).select("vertex", "_old", F.least("label", F.coalesce("_ll", "label")).alias("label"))
-        jumped = jumped.checkpoint()
-        labels = jumped.select("vertex", "label")
-        if jumped.where(F.col("label") != F.col("_old")).isEmpty():
+        small = _undirected(small).checkpoint()
+        unchanged = small.exceptAll(current).isEmpty() and current.exceptAll(small).isEmpty()
+        current = small
+        if unchanged:
             break
-    return labels.withColumnRenamed("label", "component")
+    else:
+        raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
+    return current.groupBy("a").agg(F.least(F.col("a"), F.min("b")).alias("component")).withColumnRenamed(
+        "a", "vertex"
+    )
