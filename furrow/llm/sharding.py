@@ -17,8 +17,8 @@ from furrow.sources.sinks import new_run_folder
 from furrow.sources.tables import read_table
 
 SHARDS = 24
-# Parts of a shard that are numbered separately; a shard of 10^10 rows has parts of about a million.
-PARTS = 8192
+# Parts of a shard that are numbered separately; a shard of 10^9 rows has parts of about a million.
+PARTS = 1024
 
 
 def rendezvous(key: Column, weights: Sequence[float]) -> Column:
