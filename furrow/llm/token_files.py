@@ -30,12 +30,19 @@ FILES = "path string, n_docs long, n_tokens long"
 
 def pack(ids: np.ndarray, bits: int) -> bytes:
     """``ids`` (32-bit) as a stream of ``bits`` bits each, high bit first, padded to whole bytes."""
-    each = np.unpackbits(ids.astype(">u4").view(np.uint8).reshape(-1, 4), axis=1)
+    data = ids.astype(">u4").view(np.uint8).reshape(-1, 4)
+    if bits % 8 == 0:  # whole bytes need no single bits
+        return data[:, 4 - bits // 8 :].tobytes()
+    each = np.unpackbits(data, axis=1)
     return np.packbits(each[:, 32 - bits :]).tobytes()
 
 
 def unpack(data: bytes, bits: int, n: int) -> np.ndarray:
     """The first ``n`` ids of a packed stream, as little-endian 32-bit integers."""
+    if bits % 8 == 0:
+        whole = np.zeros((n, 4), np.uint8)
+        whole[:, 4 - bits // 8 :] = np.frombuffer(data, np.uint8, n * bits // 8).reshape(n, -1)
+        return whole.view(">u4").ravel().astype("<u4")
     each = np.zeros((n, 32), np.uint8)
     each[:, 32 - bits :] = np.unpackbits(np.frombuffer(data, np.uint8), count=n * bits).reshape(n, bits)
     return np.packbits(each, axis=1).view(">u4").ravel().astype("<u4")
@@ -85,7 +92,7 @@ def write_token_files(
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = library_encoder(tokenizer_json)
         uri, files, path = new_file(folder, ".ids")
-        doc_ids, ends, total, waiting = [], [], 0, b""
+        doc_ids, ends, total, waiting = [], [], 0, bytearray()
         end = np.array([end_id], "<u4").tobytes()
         start = f"{path}.body"
         with files.open_output_stream(start) as body:
@@ -97,16 +104,17 @@ def write_token_files(
                     doc_ids.append(-1 if doc_id is None else doc_id)
                     ends.append(total)
                     while len(waiting) >= 4 * BLOCK:
-                        body.write(pack(np.frombuffer(waiting[: 4 * BLOCK], "<u4"), bits))
-                        waiting = waiting[4 * BLOCK :]
-            body.write(pack(np.frombuffer(waiting, "<u4"), bits))
+                        body.write(pack(np.frombuffer(bytes(waiting[: 4 * BLOCK]), "<u4"), bits))
+                        del waiting[: 4 * BLOCK]
+            body.write(pack(np.frombuffer(bytes(waiting), "<u4"), bits))
         with files.open_output_stream(path) as out, files.open_input_stream(start) as body:
             out.write(struct.pack(HEADER, MAGIC, bits, BLOCK, total, len(ends)))
             while piece := body.read(1 << 22):
                 out.write(piece)
             out.write(np.array(doc_ids + ends, "<i8").tobytes())
         files.delete_file(start)
-        yield pa.RecordBatch.from_arrays([pa.array([uri]), pa.array([len(ends)]), pa.array([total])], ["path", "n_docs", "n_tokens"])
+        row = {"path": uri, "n_docs": len(ends), "n_tokens": total}
+        yield pa.RecordBatch.from_pylist([row])
 
     ordered = docs.select(F.col(key).cast("long"), text).repartitionByRange(F.col(key)).sortWithinPartitions(key)
     return [tuple(row) for row in ordered.mapInArrow(write, FILES).collect()]

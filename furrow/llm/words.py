@@ -87,8 +87,12 @@ def library_encoder(tokenizer_json: str) -> WordEncoder:
     model = Tokenizer.from_str(tokenizer_json).model
     characters = byte_characters()
 
+    def written(piece: str) -> str:
+        if piece.isascii() and piece.isprintable():  # only the space has another character
+            return piece.replace(" ", characters[32])
+        return piece.encode().decode("latin-1").translate(characters)
+
     def encode(text: str) -> bytes:
-        written = [piece.encode().decode("latin-1").translate(characters) for piece in pieces(text)]
-        return array("I", [token.id for piece in written for token in model.tokenize(piece)]).tobytes()
+        return array("I", [token.id for piece in pieces(text) for token in model.tokenize(written(piece))]).tobytes()
 
     return WordEncoder(encode)
