@@ -11,7 +11,7 @@ def _undirected(edges: DataFrame) -> DataFrame:
     return both.where(F.col("a") != F.col("b")).distinct()
 
 
-def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst", max_rounds: int = 100) -> DataFrame:
+def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
     """``(vertex, component)`` for every vertex of ``edges`` (self-loops aside);
     the component is its smallest vertex.
 
@@ -31,7 +31,7 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst", m
     is then a star around its smallest vertex.
     """
     current = _undirected(edges.select(F.col(src).alias("a"), F.col(dst).alias("b"))).checkpoint()
-    for _ in range(max_rounds):
+    while True:
         low = current.groupBy("a").agg(F.least(F.col("a"), F.min("b")).alias("m"))
         large = current.join(low, "a").where(F.col("b") > F.col("a")).select(
             F.col("b").alias("a"), F.col("m").alias("b")
@@ -47,8 +47,6 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst", m
         current = small
         if unchanged:
             break
-    else:
-        raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
     return current.groupBy("a").agg(F.least(F.col("a"), F.min("b")).alias("component")).withColumnRenamed(
         "a", "vertex"
     )

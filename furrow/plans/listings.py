@@ -158,7 +158,7 @@ def daily_scrapes(snaps: DataFrame, late_after_seconds: int = LATE_AFTER_SECONDS
     than ``late_after_seconds`` after its scrape.
     """
     rows = snaps.where(F.col("scraped_at").isNotNull()).distinct()
-    late = F.col("received_at") > F.col("scraped_at") + F.make_dt_interval(secs=F.lit(late_after_seconds))
+    late = F.unix_micros("received_at") - F.unix_micros("scraped_at") > late_after_seconds * 1_000_000
     tagged = rows.select(utc_date("scraped_at").alias("day"), "course_id", late.alias("_late"))
     return tagged.groupBy("day").agg(
         F.count(F.when(~F.col("_late"), 1)).alias("n_snapshots"),

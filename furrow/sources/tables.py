@@ -54,12 +54,12 @@ CATALOGUE_LINE_SCHEMA = T.StructType(
     ]
 )
 
-# Periodic re-scrapes of listing figures; stored times carry no zone and mean UTC.
+# Periodic re-scrapes of listing figures; stored times carry no zone and are read as UTC.
 LISTING_SNAPSHOT_SCHEMA = T.StructType(
     [
         T.StructField("course_id", T.LongType()),
-        T.StructField("scraped_at", T.TimestampNTZType()),
-        T.StructField("received_at", T.TimestampNTZType()),
+        T.StructField("scraped_at", T.TimestampType()),
+        T.StructField("received_at", T.TimestampType()),
         T.StructField("num_subscribers", T.IntegerType()),
         T.StructField("num_reviews", T.IntegerType()),
         T.StructField("price", T.FloatType()),

@@ -23,7 +23,7 @@ def start_catalogue_ingest(
     landing: str,
     output: str,
     checkpoint: str,
-    max_files_per_trigger: int | None = 1,
+    max_files_per_trigger: int | None = None,
     trigger_once: bool = True,
 ) -> StreamingQuery:
     """Start parsing export-line files arriving in ``landing`` into ``output``."""
@@ -40,7 +40,7 @@ def catalogue_outcomes(spark: SparkSession, output: str) -> tuple[DataFrame, Dat
 
 
 def catalogue_ingest(
-    spark: SparkSession, landing: str, output: str, checkpoint: str, max_files_per_trigger: int | None = 1
+    spark: SparkSession, landing: str, output: str, checkpoint: str, max_files_per_trigger: int | None = None
 ) -> DataFrame:
     """Process every file now in ``landing`` and return the typed listings."""
     start_catalogue_ingest(spark, landing, output, checkpoint, max_files_per_trigger).awaitTermination()

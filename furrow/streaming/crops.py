@@ -30,7 +30,7 @@ def start_crop_totals(
     landing: str,
     output: str,
     checkpoint: str,
-    max_files_per_trigger: int | None = 1,
+    max_files_per_trigger: int | None = None,
     trigger_once: bool = True,
 ) -> StreamingQuery:
     records = read_stream(spark, landing, CROP_RECORD_SCHEMA, max_files_per_trigger)
@@ -46,7 +46,7 @@ def current_totals(spark: SparkSession, output: str) -> DataFrame:
 
 
 def crop_totals(
-    spark: SparkSession, landing: str, output: str, checkpoint: str, max_files_per_trigger: int | None = 1
+    spark: SparkSession, landing: str, output: str, checkpoint: str, max_files_per_trigger: int | None = None
 ) -> DataFrame:
     start_crop_totals(spark, landing, output, checkpoint, max_files_per_trigger).awaitTermination()
     return current_totals(spark, output)

@@ -4,20 +4,20 @@
   greatest (scraped_at, received_at, figures) seen so far - a late row with an
   older scrape never replaces newer figures, and re-delivered rows change
   nothing.  Changed courses are appended per micro-batch with the batch id.
-* daily scrapes: identical re-deliveries are dropped with state bounded by a
-  watermark on arrival time; each micro-batch then appends per (day, course)
-  partial counts, tagged with the batch id, and the read sums them once per
-  batch.
+* daily scrapes: each micro-batch appends its distinct snapshots to their days'
+  folders, and the read counts each day's distinct snapshots.
 """
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from furrow.functions.time import utc_date
-from furrow.plans.listings import FIGURES, LATE_AFTER_SECONDS
+from furrow.plans.listings import FIGURES, daily_scrapes
 from furrow.sources.tables import LISTING_SNAPSHOT_SCHEMA
 from furrow.streaming.common import append_batch, read_stream, start
 
@@ -28,7 +28,7 @@ def start_latest_figures(
     listed_ids: DataFrame,
     output: str,
     checkpoint: str,
-    max_files_per_trigger: int | None = 1,
+    max_files_per_trigger: int | None = None,
     trigger_once: bool = True,
 ) -> StreamingQuery:
     """Keep each listed course's latest scraped figures as snapshots arrive.
@@ -54,7 +54,7 @@ def latest_figures(spark: SparkSession, output: str) -> DataFrame:
 
 def latest_figures_job(
     spark: SparkSession, landing: str, listed_ids: DataFrame, output: str, checkpoint: str,
-    max_files_per_trigger: int | None = 1,
+    max_files_per_trigger: int | None = None,
 ) -> DataFrame:
     start_latest_figures(spark, landing, listed_ids, output, checkpoint, max_files_per_trigger).awaitTermination()
     return latest_figures(spark, output)
@@ -65,48 +65,38 @@ def start_daily_scrapes(
     landing: str,
     output: str,
     checkpoint: str,
-    max_files_per_trigger: int | None = 1,
+    max_files_per_trigger: int | None = None,
     trigger_once: bool = True,
-    redelivery_window: str = "3 days",
-    late_after_seconds: int = LATE_AFTER_SECONDS,
 ) -> StreamingQuery:
-    """Count scrapes per UTC day as snapshots arrive; late rows are only tallied.
-
-    Identical re-deliveries share their arrival time, so dropping duplicates
-    over all columns with a watermark on ``received_at`` bounds the state.
-    Files must arrive in ``received_at`` order, as an arrival time implies:
-    a row more than ``redelivery_window`` behind the newest arrival already
-    seen is dropped by the watermark.  Late scrapes (old ``scraped_at``) are
-    fine; only out-of-order arrival is not.
+    """Keep the distinct snapshots of each micro-batch, in one folder per UTC day of scrape.
+
+    Nothing is dropped for its arrival time, and no state is held: repeats
+    across batches are told apart when the days are counted.
     """
     snaps = read_stream(spark, landing, LISTING_SNAPSHOT_SCHEMA, max_files_per_trigger)
-    once = snaps.where(F.col("scraped_at").isNotNull()).withWatermark("received_at", redelivery_window)
-    once = once.dropDuplicates(snaps.columns)
-    late = F.col("received_at") > F.col("scraped_at") + F.make_dt_interval(secs=F.lit(late_after_seconds))
-    tagged = once.select(utc_date("scraped_at").alias("day"), "course_id", late.alias("late"))
+    usable = snaps.where(F.col("scraped_at").isNotNull()).withColumn("day", utc_date("scraped_at"))
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        partial = batch.groupBy("day", "course_id").agg(
-            F.count(F.when(~F.col("late"), 1)).alias("n_on_time"), F.count(F.when(F.col("late"), 1)).alias("n_late")
-        )
-        append_batch(output)(partial, batch_id)
-
-    return start(tagged.writeStream.outputMode("append").foreachBatch(write), checkpoint, trigger_once, "listing_daily")
-
-
-def daily_counts(spark: SparkSession, output: str) -> DataFrame:
-    """Per day: on-time snapshots, their distinct courses and late rows, so far."""
-    parts = spark.read.parquet(output).dropDuplicates(["batch_id", "day", "course_id"])
-    per_course = parts.groupBy("day", "course_id").agg(F.sum("n_on_time").alias("on"), F.sum("n_late").alias("late"))
-    return per_course.groupBy("day").agg(
-        F.sum("on").alias("n_snapshots"),
-        F.count(F.when(F.col("on") > 0, 1)).alias("n_courses"),
-        F.sum("late").alias("n_late"),
-    )
+        batch.distinct().hint("rebalance", "day").write.mode("append").partitionBy("day").parquet(output)
+
+    return start(usable.writeStream.outputMode("append").foreachBatch(write), checkpoint, trigger_once, "listing_daily")
+
+
+def daily_counts(spark: SparkSession, output: str, first_day: date | None = None) -> DataFrame:
+    """Per day: on-time snapshots, their distinct courses and late rows, so far.
+
+    Identical rows count once, whichever batches brought them, so neither the
+    order of arrival nor a replayed batch changes the counts.  With
+    ``first_day`` only the folders from that day on are read.
+    """
+    stored = spark.read.parquet(output)
+    if first_day is not None:
+        stored = stored.where(F.col("day") >= F.lit(first_day))
+    return daily_scrapes(stored.drop("day"))
 
 
 def daily_scrapes_job(
-    spark: SparkSession, landing: str, output: str, checkpoint: str, max_files_per_trigger: int | None = 1
+    spark: SparkSession, landing: str, output: str, checkpoint: str, max_files_per_trigger: int | None = None
 ) -> DataFrame:
     start_daily_scrapes(spark, landing, output, checkpoint, max_files_per_trigger).awaitTermination()
     return daily_counts(spark, output)

@@ -87,3 +87,30 @@ def test_daily_scrapes_stream_equals_batch(spark):
     stop_after_first_batch(listing_stream.start_daily_scrapes(spark, landing, out, ckpt, 1, trigger_once=False))
     got = listing_stream.daily_scrapes_job(spark, landing, out, ckpt)
     assert rows(got) == rows(listings.daily_scrapes(snaps))
+
+
+def test_daily_scrapes_stream_ignores_arrival_order(spark):
+    """Twenty files in an order unrelated to arrival times, with a restart and a file delivered twice."""
+    snaps = read_table(spark, ROOT, "listing_snapshots")
+    landing = land(snaps, 20)
+    snaps.limit(50).write.mode("append").parquet(landing)
+    out, ckpt = work()
+    stop_after_first_batch(listing_stream.start_daily_scrapes(spark, landing, out, ckpt, 1, trigger_once=False))
+    got = listing_stream.daily_scrapes_job(spark, landing, out, ckpt, 3)
+    assert rows(got) == rows(listings.daily_scrapes(snaps))
+
+
+def test_scrapes_an_hour_apart_stay_apart_when_clocks_change(spark):
+    """Stored times are instants in any session zone: made-up scrapes around the end of summer time."""
+    folder = tempfile.mkdtemp(prefix="zones-", dir="/tmp")
+    times = "TIMESTAMP_NTZ '2017-11-05 05:30:00'", "TIMESTAMP_NTZ '2017-11-05 06:30:00'"
+    union = " UNION ALL ".join(f"SELECT 1L AS course_id, {t} AS scraped_at, {t} AS received_at" for t in times)
+    spark.sql(union).write.parquet(f"{folder}/listing_snapshots.parquet")
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        for name in ("UTC", "America/New_York"):
+            spark.conf.set("spark.sql.session.timeZone", name)
+            found = read_table(spark, folder, "listing_snapshots").select(F.unix_seconds("scraped_at")).collect()
+            assert sorted(r[0] for r in found) == [1509859800, 1509863400]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
