@@ -117,7 +117,7 @@ def decode(ids: Column, ranks: bytes) -> Column:
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         tokens = {rank: token for token, rank in read_ranks(ranks).items()}
         for rows in batches:
-            yield pa.array([None if not r.is_valid else b"".join([tokens[i] for i in r.values.to_pylist()]) for r in rows], pa.binary())
+            yield pa.array([None if not r.is_valid else b"".join(map(tokens.get, r.values.to_numpy().tolist())) for r in rows], pa.binary())
 
     return run.asNondeterministic()(ids)
 
