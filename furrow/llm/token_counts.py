@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from furrow.llm.words import library_encoder
+from furrow.sources.sinks import written
 from furrow.sources.tables import read_table
 
 # Lengths are summed up in ranges of this many, so that no task sorts them all.
@@ -49,6 +50,8 @@ def length_histogram(lengths: DataFrame, length: str = "n_tokens") -> DataFrame:
     counts = counts.withColumns(
         {"tokens": F.col("n_tokens") * F.col("n_docs"), "range": F.floor(F.col("n_tokens") / RANGE)}
     )
+    # Stored, because both the ranges and the lengths read it, and counting tokens is dear.
+    counts = written(lengths.sparkSession, counts, "length_counts")
     before = Window.orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
     whole = Window.orderBy("range").rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     ranges = counts.groupBy("range").agg(F.sum("n_docs").alias("docs"), F.sum("tokens").alias("tokens"))
