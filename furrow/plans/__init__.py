@@ -9,10 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 def jobs() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
     """Every batch job by name: a function of (session, folder of tables)."""
-    from furrow.plans import catalogue, courses, crops, learning, listings, reports
+    from furrow.plans import catalogue, courses, crop_completeness, crop_files, crops, learning, listings, reports
 
     table: dict[str, Callable[[SparkSession, str], DataFrame]] = {}
-    for module in (courses, crops, listings, catalogue, learning):
+    for module in (courses, crops, crop_completeness, crop_files, listings, catalogue, learning):
         for name in dir(module):
             if name.endswith("_job"):
                 table[name.removesuffix("_job")] = getattr(module, name)

@@ -1,10 +1,15 @@
-"""Batch ingest of catalogue export lines into typed listings."""
+"""Ingest of catalogue export lines, and the current catalogue built from all sources."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from furrow.sources.catalogue import parse_lines
+from furrow.operators.latest import latest_per_key
+from furrow.operators.ranking import top_k_per_group
+from furrow.plans import listings
+from furrow.plans.courses import CLEAN_COLUMNS, clean_courses
+from furrow.sources.catalogue import LISTING_FIELDS, parse_lines
 from furrow.sources.sinks import new_run_folder, write_table
 from furrow.sources.tables import read_table
 
@@ -60,3 +65,45 @@ def course_csv_ingest_job(spark: SparkSession, root: str) -> DataFrame:
     write_table(listings, f"{folder}/listings")
     write_table(rejects, f"{folder}/quarantine")
     return spark.read.schema(listings.schema).parquet(f"{folder}/listings")
+
+
+REFRESHED = ["num_subscribers", "num_reviews", "price", "is_paid"]
+
+
+def current_catalogue(raw: DataFrame, valid_snapshots: DataFrame) -> DataFrame:
+    """One row per course: its best-known listing with the figures of its latest valid re-scrape.
+
+    Of a course's ``raw`` listings the one with the most subscribers counts,
+    then the first by the other cleaned columns.  A re-scrape's figures replace
+    the listing's where they are known.  Both choices depend on the rows alone,
+    so repeated, late or reordered input gives the same catalogue.
+    """
+    others = [F.col(c).asc_nulls_first() for c in CLEAN_COLUMNS if c not in ("course_id", "num_subscribers")]
+    order = [F.col("num_subscribers").desc_nulls_last(), *others]
+    courses = top_k_per_group(clean_courses(raw), ["course_id"], order, 1, "_rank").drop("_rank")
+    seen = latest_per_key(
+        valid_snapshots.select("course_id", "scraped_at", "received_at", *listings.FIGURES),
+        ["course_id"],
+        ["scraped_at", "received_at"],
+    )
+    seen = seen.select("course_id", F.struct("scraped_at", *listings.FIGURES).alias("_seen"))
+    columns = [F.coalesce(f"_seen.{c}", c).alias(c) if c in REFRESHED else F.col(c) for c in CLEAN_COLUMNS]
+    return courses.join(seen, "course_id", "left").select(
+        *columns, F.col("_seen.status").alias("status"), F.col("_seen.scraped_at").alias("as_of")
+    )
+
+
+def course_catalogue_build_job(spark: SparkSession, root: str) -> DataFrame:
+    """Build and store the current catalogue from listings, export files and re-scrapes.
+
+    Rejected export lines and invalid re-scrapes are stored beside it, with reasons.
+    """
+    exported, rejected_lines = parse_lines(read_table(spark, root, "catalogue_lines"))
+    valid, rejected_snapshots = listings.validate(listings.snapshots(spark, root), listings.listed_ids(spark, root))
+    exported = exported.where(F.col("course_id").isNotNull()).select(*LISTING_FIELDS)
+    table = current_catalogue(read_table(spark, root, "course_listings").unionByName(exported), valid)
+    folder = new_run_folder(spark, "course_catalogue_build")
+    write_table(rejected_lines, f"{folder}/rejected_lines")
+    write_table(rejected_snapshots, f"{folder}/rejected_snapshots")
+    write_table(table, f"{folder}/catalogue")
+    return spark.read.schema(table.schema).parquet(f"{folder}/catalogue")

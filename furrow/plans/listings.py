@@ -305,3 +305,55 @@ WHERE k > 1 AND (prev_price IS DISTINCT FROM price OR prev_is_paid IS DISTINCT F
 
 def listing_price_changes_job(spark: SparkSession, root: str) -> DataFrame:
     return price_changes(snapshots(spark, root))
+
+
+def revenue_by_month(valid: DataFrame, listing_rows: DataFrame) -> DataFrame:
+    """New subscribers and what they paid, per UTC month of scrape and subject.
+
+    ``valid`` snapshots break no rule.  A scrape's gain is its subscribers less
+    those of the listing's previous scrape with a figure; only gains count, at
+    the price of that scrape.  NULL prices add nothing.
+    """
+    rows = valid.where(F.col("num_subscribers").isNotNull()).select(
+        "course_id", "scraped_at", "received_at", "num_subscribers", "price"
+    )
+    kept = latest_per_key(rows, ["course_id", "scraped_at"], ["received_at"]).drop("received_at")
+    with_prev = previous_in_series(
+        kept, ["course_id"], "scraped_at", "num_subscribers", utc_date("scraped_at"), "_prev"
+    )
+    gain = F.col("num_subscribers").cast("bigint") - F.col("_prev").cast("bigint")
+    gains = with_prev.select(
+        "course_id", F.trunc(utc_date("scraped_at"), "month").alias("month"), "price", gain.alias("_gain")
+    ).where(F.col("_gain") > 0)
+    # one row per listing and month before the join, so a listing scraped often is no hot key
+    monthly = gains.groupBy("course_id", "month").agg(
+        F.sum("_gain").alias("_gain"), F.sum(F.col("_gain") * F.col("price").cast("double")).alias("_revenue")
+    )
+    return monthly.join(course_subjects(listing_rows), "course_id", "left").groupBy("month", "subject").agg(
+        F.sum("_gain").alias("new_subscribers"), F.sum("_revenue").alias("revenue")
+    )
+
+
+LISTING_REVENUE_BY_MONTH_SQL = """
+WITH kept AS (
+  SELECT course_id, scraped_at, num_subscribers, price FROM (
+    SELECT *, row_number() OVER (PARTITION BY course_id, scraped_at ORDER BY received_at DESC,
+                                 num_subscribers DESC, price DESC NULLS LAST) AS r
+    FROM listing_snapshots
+    WHERE scraped_at IS NOT NULL AND num_subscribers >= 0 AND coalesce(num_reviews, 0) >= 0
+      AND coalesce(received_at >= scraped_at, true) AND course_id IN (SELECT course_id FROM course_listings)
+  ) WHERE r = 1
+), gains AS (
+  SELECT *, num_subscribers - lag(num_subscribers) OVER (PARTITION BY course_id ORDER BY scraped_at) AS gain FROM kept
+), subjects AS (
+  SELECT course_id, min(trim(subject, ' ')) AS subject FROM course_listings GROUP BY course_id
+)
+SELECT CAST(date_trunc('month', scraped_at) AS DATE) AS month, subject,
+       CAST(sum(gain) AS BIGINT) AS new_subscribers, sum(gain * CAST(price AS DOUBLE)) AS revenue
+FROM gains LEFT JOIN subjects USING (course_id) WHERE gain > 0 GROUP BY ALL
+"""
+
+
+def listing_revenue_by_month_job(spark: SparkSession, root: str) -> DataFrame:
+    valid, _ = validate(snapshots(spark, root), listed_ids(spark, root))
+    return revenue_by_month(valid, read_table(spark, root, "course_listings"))

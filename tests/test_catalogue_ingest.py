@@ -136,3 +136,36 @@ def test_ingest_matches_sql(spark, scale):
 
     root = f"{data_root()}/{scale}"
     assert_same(course_csv_ingest_job(spark, root), root, COURSE_CSV_INGEST_SQL)
+
+
+def test_current_catalogue_takes_the_best_listing_and_the_latest_figures(spark):
+    """Chosen again row by row, and unchanged when every row arrives twice."""
+    from furrow.plans import catalogue, courses, listings
+    from tests.compare import normalise
+    from tests.conftest import data_root
+
+    root = f"{data_root()}/odd"
+    raw = courses.raw_courses(spark, root)
+    valid, _ = listings.validate(listings.snapshots(spark, root), listings.listed_ids(spark, root))
+    low = lambda values: [(v is not None, v) if v is not None else (False,) for v in values]
+    best, latest = {}, {}
+    for row in courses.clean_courses(raw).collect():
+        subscribers = row.num_subscribers if row.num_subscribers is not None else float("-inf")
+        rank = (-subscribers, low(v for k, v in row.asDict().items() if k != "num_subscribers"))
+        if row.course_id not in best or rank < best[row.course_id][0]:
+            best[row.course_id] = (rank, row)
+    for row in valid.collect():
+        rank = low([row.scraped_at, row.received_at, row.num_subscribers, row.num_reviews, row.price, row.is_paid, row.status])
+        if row.course_id not in latest or rank > latest[row.course_id][0]:
+            latest[row.course_id] = (rank, row)
+    expected = []
+    for course_id, (_, row) in best.items():
+        values, seen = row.asDict(), latest.get(course_id, (None, None))[1]
+        for name in catalogue.REFRESHED:
+            if seen and seen[name] is not None:
+                values[name] = seen[name]
+        expected.append((*values.values(), seen and seen.status, seen and seen.scraped_at))
+    for listed, seen in ((raw, valid), (raw.union(raw), valid.union(valid))):
+        got = catalogue.current_catalogue(listed, seen).collect()
+        assert sorted(normalise(got)) == sorted(normalise(expected))
+    assert catalogue.course_catalogue_build_job(spark, root).count() >= len(expected)

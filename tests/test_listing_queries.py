@@ -16,6 +16,7 @@ CASES = [
     (s.listing_status_changes_job, s.LISTING_STATUS_CHANGES_SQL),
     (s.listing_subject_growth_job, s.LISTING_SUBJECT_GROWTH_SQL),
     (s.listing_price_changes_job, s.LISTING_PRICE_CHANGES_SQL),
+    (s.listing_revenue_by_month_job, s.LISTING_REVENUE_BY_MONTH_SQL),
 ]
 
 
