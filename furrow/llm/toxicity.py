@@ -4,8 +4,9 @@ A token's score says how much likelier it is in toxic texts: log-odds with a
 Dirichlet prior from the frequencies in the whole corpus, shrunk towards zero by
 their own uncertainty.  One linear scan over a text finds its segments of
 maximal score.  How high such segments get in clean texts by chance follows an
-extreme-value law in the text's length, which makes scores of short and long
-texts comparable; a logistic curve turns them into probabilities.
+extreme-value law in the text's length, which tells the significant passages and
+makes scores of short and long texts comparable.  A text's passages add up to
+its evidence, and a logistic curve turns that into a probability.
 
 Tokens are words cut to their first letters, so inflected forms count
 together, and hashed to a fixed number of buckets, so the model's size does not
@@ -34,8 +35,11 @@ HIDDEN = 2
 TRAINING_LABELS = 200_000  # at most about so many labels are learned from
 DOUBT = 2.0  # standard errors taken off every log-odds
 DRIFT = 0.02  # taken off every token, so that segments end where nothing speaks for them
+CHANCE = 0.05  # how many segments as high as a significant one a clean text of the same length has on average
+LEAST_CONSTANT = 0.001  # of the extreme-value law; segments that no larger constant makes significant are not kept
 THRESHOLD = 0.3
 WORD = re.compile(r"\w+")
+NO_PASSAGES = "CAST(array() AS array<struct<begin:int,end:int,score:double>>)"
 
 
 class Stems(dict):
@@ -144,27 +148,52 @@ class Model:
     curve: tuple[float, float] = (0.0, 1.0)
 
 
-def best_segments(text: Column, fold: Column, model: Model) -> Column:
-    """``n_words`` and ``best``, the highest segment score times its fold's rate."""
+def scored_segments(text: Column, fold: Column, model: Model) -> Column:
+    """``n_words``; ``best``, the highest segment score; and the ``passages`` that may be significant.
+
+    Scores are multiplied by their fold's rate.  Passages are given by the
+    numbers of their words, from ``begin`` up to ``end``.
+    """
     scores, rates = model.scores.astype(np.float32), model.rates
+    kind = pa.list_(pa.struct([("begin", pa.int32()), ("end", pa.int32()), ("score", pa.float64())]))
 
-    @F.arrow_udf("n_words long, best double")
+    @F.arrow_udf("n_words long, best double, passages array<struct<begin:int,end:int,score:double>>")
     def run(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
         stems = Stems()
         for texts, folds in batches:
-            rows = []
+            sizes, highest, passages = [], [], []
             for value, fold in zip(texts.to_pylist(), folds.to_pylist()):
-                total = np.concatenate(([0.0], np.cumsum(scores[fold, buckets(value, stems)], dtype=np.float64)))
-                rows.append((len(total) - 1, rates[fold] * (total - np.minimum.accumulate(total)).max()))
-            n, best = np.array(rows, np.float64).reshape(-1, 2).T
-            yield pa.StructArray.from_arrays([pa.array(n.astype(np.int64)), pa.array(best)], ["n_words", "best"])
+                each = scores[fold, buckets(value, stems)].astype(np.float64)
+                total = np.concatenate(([0.0], np.cumsum(each)))
+                best = rates[fold] * (total - np.minimum.accumulate(total)).max()
+                least = np.log(LEAST_CONSTANT * max(1, len(each)) / CHANCE)
+                found = segments(each) if best >= least else []
+                sizes.append(len(each))
+                highest.append(best)
+                passages.append([{"begin": b, "end": e, "score": rates[fold] * s} for s, b, e in found if rates[fold] * s >= least])
+            yield pa.StructArray.from_arrays(
+                [pa.array(sizes, pa.int64()), pa.array(highest, pa.float64()), pa.array(passages, kind)], ["n_words", "best", "passages"]
+            )
 
     return run.asNondeterministic()(text, fold)
 
 
-def significance(model: Model) -> Column:
-    """The best segment's score less what a clean text of this length reaches by chance."""
-    return F.col("best") - F.log(F.lit(model.constant) * F.greatest(F.col("n_words"), F.lit(1)))
+def by_chance(model: Model) -> Column:
+    """The score that one segment of a clean text of this length reaches on average."""
+    return F.log(F.lit(model.constant) * F.greatest(F.col("n_words"), F.lit(1)))
+
+
+def significant(model: Model) -> Column:
+    """The passages that a clean text of this length has at most ``CHANCE`` of on average."""
+    limit = by_chance(model) - float(np.log(CHANCE))
+    return F.filter("passages", lambda passage: passage["score"] >= limit)
+
+
+def evidence(model: Model) -> Column:
+    """The best segment's score above chance, and what every further significant passage has above the limit."""
+    limit = by_chance(model) - float(np.log(CHANCE))
+    above = F.aggregate(significant(model), F.lit(0.0), lambda total, passage: total + passage["score"] - limit)
+    return F.col("best") - by_chance(model) + F.greatest(F.lit(0.0), above - F.greatest(F.lit(0.0), F.col("best") - limit))
 
 
 def fit_curve(x: np.ndarray, toxic: np.ndarray, clean: np.ndarray) -> tuple[float, float]:
@@ -181,7 +210,9 @@ def fit_curve(x: np.ndarray, toxic: np.ndarray, clean: np.ndarray) -> tuple[floa
 def toxicity(
     spark: SparkSession, docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "text", label: str = "toxic"
 ) -> DataFrame:
-    """``key, fold, n_words, score`` for every document; ``score`` is the probability of the label 1.
+    """``key, fold, n_words, score, passages`` for every document; ``score`` is the probability of the label 1.
+
+    ``passages`` are the significant toxic ones: word numbers ``begin`` up to ``end``, and ``score``.
 
     Token statistics cover every document.  Documents with a label are scored
     by what the other folds taught, so the curve is fitted to honest scores.
@@ -195,22 +226,22 @@ def toxicity(
     counts = token_counts(docs.join(F.broadcast(known), "doc", "left"), "text")
     corpus, by_label = counts.sum(axis=0), counts[1:].reshape(FOLDS, 2, BUCKETS)
     if not by_label.sum(axis=(0, 2)).all():
-        return docs.select(F.col("doc").alias(key), "fold", F.lit(0).cast("long").alias("n_words"), F.lit(0.0).alias("score"))
+        return docs.select(F.col("doc").alias(key), "fold", F.lit(0).cast("long").alias("n_words"), F.lit(0.0).alias("score"), F.expr(NO_PASSAGES).alias("passages"))
     learned = [log_odds(*(by_label.sum(axis=0) - by_label[f])[::-1], corpus) for f in range(FOLDS)]
     model = Model(np.stack([scores for scores, _ in learned]), np.array([rate for _, rate in learned]))
 
-    found = docs.select("doc", "fold", best_segments(F.col("text"), F.col("fold"), model).alias("found"))
+    found = docs.select("doc", "fold", scored_segments(F.col("text"), F.col("fold"), model).alias("found"))
     found = written(spark, found.select("doc", "fold", "found.*"), "toxicity_segments")
     labelled = found.join(F.broadcast(known), "doc")
     # The chance that a clean text stays below x is exp(-constant * n_words * exp(-x)).
     clean = labelled.where("toxic = 0").agg(F.count("*"), F.sum(F.col("n_words") * F.exp(-F.col("best")))).first()
-    model.constant = clean[0] / clean[1] if clean[1] else 1.0
-    level = F.round(F.least(F.greatest(significance(model), F.lit(-20)), F.lit(60)) * 4) / 4
+    model.constant = max(LEAST_CONSTANT, clean[0] / clean[1]) if clean[1] else 1.0
+    x = F.least(F.greatest(evidence(model), F.lit(-20)), F.lit(60))
+    level = F.round(x * 4) / 4
     table = labelled.groupBy(level.alias("x")).agg(F.sum("toxic").alias("toxic"), F.sum(1 - F.col("toxic")).alias("clean")).toPandas()
     model.curve = fit_curve(*[table[c].to_numpy(float) for c in ("x", "toxic", "clean")])
-    x = F.least(F.greatest(significance(model), F.lit(-20)), F.lit(60))
     score = 1 / (1 + F.exp(-(model.curve[0] + model.curve[1] * x)))
-    return found.select(F.col("doc").alias(key), "fold", "n_words", score.alias("score"))
+    return found.select(F.col("doc").alias(key), "fold", "n_words", score.alias("score"), significant(model).alias("passages"))
 
 
 def document_toxicity(spark: SparkSession, root: str) -> DataFrame:
