@@ -7,8 +7,10 @@ their sets' similarity reaches the threshold; groups are what links connect.
 
 No step lists the pairs of a group.  Equal sets are one document to the
 search.  Those that share a band are tied to one of them, which gives clusters
-of candidates; a cluster is compared in blocks of bounded size, and each block
-returns only which of its documents are connected.
+of candidates.  A cluster is dealt into blocks of bounded size that all hold its
+first document, and each block returns only which of its documents are
+connected.  Only documents not yet connected with the first one are then
+compared with the other blocks, so a large group of copies costs what its rows do.
 """
 
 from __future__ import annotations
@@ -135,6 +137,25 @@ def connected(sets: list[np.ndarray], similarity: int = SIMILARITY) -> np.ndarra
         label = lower
 
 
+def links_within(members: DataFrame, docs: DataFrame, similarity: int) -> DataFrame:
+    """``doc, first``: each document linked, directly or through others, with an earlier one in the same place.
+
+    ``places`` of ``members`` lists where in its cluster a document is compared.
+    """
+
+    def link(group: pa.Table) -> pa.Table:
+        ids = group["doc"].to_numpy()
+        order = np.argsort(ids)
+        texts = group["text"]
+        label = connected([shingles(texts[int(i)].as_py()) for i in order], similarity)
+        linked = np.flatnonzero(label != np.arange(len(ids)))
+        return pa.table({"doc": ids[order[linked]], "first": ids[order[label[linked]]]})
+
+    texts = members.select("doc", "cluster", "places").join(docs, "doc")
+    placed = texts.select("cluster", "doc", F.col("text").cast("binary").alias("text"), F.inline("places"))
+    return placed.groupBy("cluster", "side", "low", "high").applyInArrow(link, "doc long, first long")
+
+
 def near_duplicates(
     spark: SparkSession, docs: DataFrame, key: str = "doc_id", text: str = "text", similarity: int = SIMILARITY
 ) -> DataFrame:
@@ -159,23 +180,29 @@ def near_duplicates(
     clusters = written(spark, clusters.join(firsts.select("doc", "size"), "doc"), "clusters")
 
     blocks = F.ceil(F.greatest(F.count("*") / BLOCK_DOCS, F.sum("size") / BLOCK_SHINGLES)).cast("int")
-    blocks = written(spark, clusters.groupBy("cluster").agg(blocks.alias("blocks")), "cluster_blocks")
-    members = clusters.join(blocks, "cluster").join(docs, "doc")
-    own = F.pmod(F.xxhash64("doc"), F.col("blocks")).cast("int")
-    members = members.withColumn("own", own).withColumn("other", F.explode(F.expr("sequence(0, blocks - 1)")))
-    members = members.select(
-        "cluster", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"), "doc", F.col("text").cast("binary").alias("text")
-    )
-
-    def link(group: pa.Table) -> pa.Table:
-        ids = group["doc"].to_numpy()
-        order = np.argsort(ids)
-        texts = group["text"]
-        label = connected([shingles(texts[int(i)].as_py()) for i in order], similarity)
-        linked = np.flatnonzero(label != np.arange(len(ids)))
-        return pa.table({"doc": ids[order[linked]], "first": ids[order[label[linked]]]})
-
-    links = members.groupBy("cluster", "low", "high").applyInArrow(link, "doc long, first long")
+    sizes = written(spark, clusters.groupBy("cluster").agg(blocks.alias("blocks")), "cluster_blocks")
+    members = clusters.join(sizes, "cluster").withColumn("own", F.pmod(F.xxhash64("doc"), F.col("blocks")).cast("int"))
+    # A cluster is named after its first document, which is put into every block and so ties them together.
+    places = F.when(F.col("doc") == F.col("cluster"), F.sequence(F.lit(0), F.col("blocks") - 1)).otherwise(F.array("own"))
+    places = F.transform(places, lambda block: F.struct(F.lit(0).alias("side"), block.alias("low"), block.alias("high")))
+    links = written(spark, links_within(members.withColumn("places", places), docs, similarity), "links")
+
+    # What is now connected with a cluster's first document needs no comparison among itself, only with the others.
+    tied = links.select("doc", F.col("first").alias("cluster"), F.lit(True).alias("tied")).distinct()
+    split = members.where("blocks > 1").join(tied, ["doc", "cluster"], "left")
+    split = written(spark, split.withColumn("tied", F.coalesce("tied", F.col("doc") == F.col("cluster"))), "split_clusters")
+    others = written(spark, split.where("NOT tied").groupBy("cluster").agg(blocks.alias("rest")), "other_blocks")
+    if not others.isEmpty():
+        own = F.pmod(F.xxhash64("doc"), F.col("rest")).cast("int")
+        rest, tied_blocks = F.sequence(F.lit(0), F.col("rest") - 1), F.sequence(F.lit(0), F.col("blocks") - 1)
+        place = lambda side, low, high: F.struct(F.lit(side).alias("side"), low.alias("low"), high.alias("high"))
+        places = F.when(F.col("tied"), F.transform(rest, lambda block: place(1, F.col("own"), block))).otherwise(
+            F.concat(
+                F.transform(tied_blocks, lambda block: place(1, block, own)),
+                F.transform(rest, lambda block: place(2, F.least(own, block), F.greatest(own, block))),
+            )
+        )
+        links = links.union(links_within(split.join(others, "cluster").withColumn("places", places), docs, similarity))
     groups = connected_components(links, "doc", "first").withColumnRenamed("vertex", "doc")
     # Stored, so that Spark can split a set that a large share of the documents have.
     found = firsts.join(groups, "doc", "left").where("copies > 1 OR component IS NOT NULL")

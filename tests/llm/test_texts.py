@@ -60,7 +60,12 @@ def test_quality_ablation_agrees_with_the_ledger(docs):
         assert (row.rejected, row.rejected_alone) == (sum(f & bit > 0 for f in failures), failures.count(bit))
 
 
-def test_near_duplicates_equal_brute_force(spark, docs):
+@pytest.mark.parametrize("block_docs", [1000, 2])
+def test_near_duplicates_equal_brute_force(spark, docs, monkeypatch, block_docs):
+    monkeypatch.setattr(near_duplicates, "BLOCK_DOCS", block_docs)
+    base = [f"v{i}" for i in range(60)]
+    chain = [(100 + i, " ".join(base[4 * i : 4 * i + 40]), "x", i) for i in range(5)]  # each like the next, the ends unlike
+    docs = docs.union(spark.createDataFrame(chain, docs.schema))
     sets = {}
     for doc_id, text in texts_of(docs).items():
         words = re.findall(r"[^\x20\x09-\x0D]+", text)
@@ -169,6 +174,8 @@ def test_toxicity_on_held_out_labels(spark):
     held_out = [(i, t) for i, _, t in rows if zlib.crc32(str(i).encode()) % 4 == 2]
     assert np.mean([(got[i] >= 0.5) == bool(t) for i, t in held_out]) > 0.95
     assert len(got) == 802 and got[900] == got[901] < 0.3
+    passages = {r.doc_id: r.passages for r in toxicity.toxicity(spark, docs, docs.select("doc_id", "toxic")).collect()}
+    assert np.mean([any(p.begin < 13 and p.end > 10 for p in passages[i]) == bool(t) for i, t in held_out]) > 0.95
     assert toxicity.toxicity(spark, docs, docs.select("doc_id", "toxic").limit(0)).where("score > 0").count() == 0
 
 
