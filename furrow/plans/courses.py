@@ -451,10 +451,12 @@ def course_repeated_titles_job(spark: SparkSession, root: str) -> DataFrame:
 def repeated_title_rows(courses: DataFrame) -> DataFrame:
     """Every row whose title is repeated, repeats included.
 
-    A semi join against the repeated titles: one shuffle on the title, and a
-    hot title's rows are never gathered in one task beyond the join partition.
+    A semi join with the repeated titles.  They are stored first: Spark then
+    splits a title with a large share of the rows over several tasks, which it
+    does not when an aggregate on the title feeds the join.
     """
     repeated = summaries.repeated_values(courses, "course_title", "n").select("course_title")
+    repeated = written(courses.sparkSession, repeated, "repeated_titles")
     return courses.join(repeated, "course_title", "left_semi").select(*CLEAN_COLUMNS)
 
 

@@ -16,7 +16,7 @@ from furrow.functions.text import trim_spaces
 from furrow.functions.time import utc_date
 from furrow.operators.latest import latest_per_key, previous_in_series
 from furrow.operators.quality import quarantine
-from furrow.sources.sinks import new_run_folder, write_table
+from furrow.sources.sinks import new_run_folder, write_table, written
 from furrow.sources.tables import read_table
 
 FIGURES = ["num_subscribers", "num_reviews", "price", "is_paid", "status"]
@@ -28,32 +28,44 @@ def snapshots(spark: SparkSession, root: str) -> DataFrame:
 
 
 def listed_ids(spark: SparkSession, root: str) -> DataFrame:
-    return read_table(spark, root, "course_listings").select("course_id").distinct()
+    """The ids of all listings, stored so that Spark can split a listing with many snapshots in joins with them."""
+    return written(spark, read_table(spark, root, "course_listings").select("course_id").distinct(), "listed_ids")
 
 
-def usable(snaps: DataFrame, ids: DataFrame) -> DataFrame:
-    """Snapshots with a scrape time whose course is listed (a semi join)."""
-    return snaps.where(F.col("scraped_at").isNotNull()).join(ids, "course_id", "left_semi")
+def current_versions(snaps: DataFrame, ids: DataFrame) -> DataFrame:
+    """One row per listed course: figures of its latest scrape (then latest arrival), and when they arrived.
+
+    The latest row is found first, so a listing with many snapshots costs one
+    row per task and no more in the join with the listed ids.
+    """
+    rows = snaps.where(F.col("scraped_at").isNotNull()).select("course_id", "scraped_at", "received_at", *FIGURES)
+    latest = latest_per_key(rows, ["course_id"], ["scraped_at", "received_at"]).join(ids, "course_id", "left_semi")
+    return latest.select("course_id", *FIGURES, F.col("scraped_at").alias("as_of"), "received_at")
 
 
 def current_figures(snaps: DataFrame, ids: DataFrame) -> DataFrame:
-    """One row per listed course: figures of its latest scrape (then latest arrival)."""
-    rows = usable(snaps, ids).select("course_id", "scraped_at", "received_at", *FIGURES)
-    latest = latest_per_key(rows, ["course_id"], ["scraped_at", "received_at"])
-    return latest.select("course_id", *FIGURES, F.col("scraped_at").alias("as_of"))
+    """``current_versions`` without the time of arrival."""
+    return current_versions(snaps, ids).select(*CURRENT_COLUMNS)
 
 
 def merge_current(current: DataFrame, updates: DataFrame) -> DataFrame:
-    """Upsert ``updates`` (same columns as the current table) by ``course_id``.
+    """Upsert ``updates`` into ``current`` by ``course_id``; both are ``current_versions``.
+
+    The newer scrape wins, and of one scrape the later arrival, so a correction
+    replaces its original whichever is merged first.  Merging the same rows
+    again changes nothing.
+    """
+    return latest_per_key(current.unionByName(updates), ["course_id"], ["as_of", "received_at"]).select(*current.columns)
+
+
+def upsert_figures(spark: SparkSession, snaps: DataFrame, ids: DataFrame, current: DataFrame | None = None) -> DataFrame:
+    """Merge a batch of snapshots into the ``current`` table and store the result as its next version.
 
-    The newer scrape wins and an older one never replaces it; merging the
-    same rows again, or batches in any order, gives the same table.  Only
-    ``as_of`` orders rows here, so corrections must be resolved in
-    ``updates`` (as :func:`current_figures` does) before merging.
+    Readers of the old version are not disturbed.  Without ``current`` the
+    batch makes the first version.
     """
-    both = current.unionByName(updates)
-    latest = latest_per_key(both, ["course_id"], ["as_of"])
-    return latest.select(*CURRENT_COLUMNS)
+    updates = current_versions(snaps, ids)
+    return written(spark, updates if current is None else merge_current(current, updates), "listing_current_figures")
 
 
 LISTING_SNAPSHOT_UPSERT_SQL = """
@@ -70,9 +82,7 @@ FROM (
 
 def listing_snapshot_upsert_job(spark: SparkSession, root: str) -> DataFrame:
     """Build the current-figures table from all snapshots and store it."""
-    table = current_figures(snapshots(spark, root), listed_ids(spark, root))
-    path = write_table(table, new_run_folder(spark, "listing_snapshot_upsert"))
-    return spark.read.schema(table.schema).parquet(path)
+    return upsert_figures(spark, snapshots(spark, root), listed_ids(spark, root)).select(*CURRENT_COLUMNS)
 
 
 def validation_rules(known_flag: str = "_listed") -> list[tuple[str, Column]]:

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 import pytest
+from pyspark.sql import functions as F
 
 from furrow.plans import listings as s
 from tests.compare import assert_same
@@ -27,16 +30,32 @@ def test_matches_sql(spark, scale, job, sql):
     assert_same(job(spark, root), root, sql)
 
 
-def test_merge_is_order_free(spark):
+def test_batches_merge_in_any_order(spark):
+    """Rows are dealt to batches at random, so that corrections and their originals are apart."""
     root = f"{data_root()}/odd"
     snaps, ids = s.snapshots(spark, root), s.listed_ids(spark, root)
-    early = snaps.where("received_at < '2017-07-01'")
-    late = snaps.where("received_at >= '2017-07-01'")
-    a = s.merge_current(s.current_figures(early, ids), s.current_figures(late, ids))
-    b = s.merge_current(s.current_figures(late, ids), s.current_figures(early, ids))
-    whole = s.current_figures(snaps, ids)
-    again = s.merge_current(whole, whole)
+    part = F.pmod(F.xxhash64("received_at", "course_id"), F.lit(3))
+    batches = [snaps.where(part == i) for i in range(3)]
+
     def rows(df):
         return sorted(map(tuple, df.collect()), key=repr)
 
-    assert rows(a) == rows(b) == rows(whole) == rows(again)
+    whole = rows(s.current_versions(snaps, ids))
+    for order in ((0, 1, 2), (2, 0, 1, 0)):
+        table = None
+        for i in order:
+            table = s.upsert_figures(spark, batches[i], ids, table)
+        assert rows(table) == whole
+
+
+def test_a_correction_wins_whichever_comes_first(spark):
+    """A made-up scrape, corrected from 100 to 90 subscribers a day later."""
+    schema = s.snapshots(spark, f"{data_root()}/odd").schema
+    day = lambda n: datetime(2017, 5, n)
+    rows = [(1, day(1), day(n), subscribers, 5, 9.5, True, "live") for n, subscribers in ((2, 100), (3, 90))]
+    ids = spark.createDataFrame([(1,)], "course_id long")
+    for order in (rows, rows[::-1]):
+        table = None
+        for row in order:
+            table = s.upsert_figures(spark, spark.createDataFrame([row], schema), ids, table)
+        assert [r.num_subscribers for r in table.collect()] == [90]
