@@ -17,6 +17,8 @@ from furrow.llm import byte_pairs, decontamination, near_duplicates, quality, to
 from furrow.sources.sinks import written
 from furrow.sources.tables import read_table
 
+SHINGLE_WORDS = 5  # texts count as near duplicates by the five-word shingles they share
+
 
 def keep_good_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The documents that pass the current quality policy."""
@@ -32,7 +34,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The first document of each group of near duplicates."""
-    groups = near_duplicates.near_duplicates(spark, docs)
+    groups = near_duplicates.near_duplicates(spark, docs, words=SHINGLE_WORDS)
     copies = groups.where("doc_id != component_id").select("doc_id")
     return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
 

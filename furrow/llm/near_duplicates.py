@@ -88,12 +88,12 @@ def band_keys(coordinates: np.ndarray) -> np.ndarray:
     return keys.view(np.int64)
 
 
-def sketches(text: Column) -> Column:
+def sketches(text: Column, words: int = WORDS) -> Column:
     """``n_shingles``, a 128-bit ``digest`` of the set and its ``bands``; both are NULL for an empty set."""
 
     @F.arrow_udf("n_shingles long, digest binary, bands array<long>")
     def run(texts: pa.Array) -> pa.Array:
-        sets = [shingles(t.as_py() or b"") for t in texts]
+        sets = [shingles(t.as_py() or b"", words) for t in texts]
         return pa.StructArray.from_arrays(
             [
                 pa.array([len(s) for s in sets], pa.int64()),
@@ -137,7 +137,7 @@ def connected(sets: list[np.ndarray], similarity: int = SIMILARITY) -> np.ndarra
         label = lower
 
 
-def links_within(members: DataFrame, docs: DataFrame, similarity: int) -> DataFrame:
+def links_within(members: DataFrame, docs: DataFrame, similarity: int, words: int = WORDS) -> DataFrame:
     """``doc, first``: each document linked, directly or through others, with an earlier one in the same place.
 
     ``places`` of ``members`` lists where in its cluster a document is compared.
@@ -147,7 +147,7 @@ def links_within(members: DataFrame, docs: DataFrame, similarity: int) -> DataFr
         ids = group["doc"].to_numpy()
         order = np.argsort(ids)
         texts = group["text"]
-        label = connected([shingles(texts[int(i)].as_py()) for i in order], similarity)
+        label = connected([shingles(texts[int(i)].as_py(), words) for i in order], similarity)
         linked = np.flatnonzero(label != np.arange(len(ids)))
         return pa.table({"doc": ids[order[linked]], "first": ids[order[label[linked]]]})
 
@@ -157,16 +157,17 @@ def links_within(members: DataFrame, docs: DataFrame, similarity: int) -> DataFr
 
 
 def near_duplicates(
-    spark: SparkSession, docs: DataFrame, key: str = "doc_id", text: str = "text", similarity: int = SIMILARITY
+    spark: SparkSession, docs: DataFrame, key: str = "doc_id", text: str = "text", similarity: int = SIMILARITY, words: int = WORDS
 ) -> DataFrame:
     """``key, n_shingles, component_id`` for every document; ``component_id`` is the smallest key of its group.
 
+    Shingles have ``words`` words; the more they have, the fewer texts are similar.
     Empty and NULL texts have no shingles and are alone in their groups.
     ``key`` must be an integer and not NULL; rows that repeat a key are
     returned as often.  Other columns of ``docs`` are not looked at.
     """
     docs = docs.select(F.col(key).cast("long").alias("doc"), F.col(text).alias("text"))
-    sketched = written(spark, docs.select("doc", sketches(F.col("text")).alias("s")).select("doc", "s.*"), "sketches")
+    sketched = written(spark, docs.select("doc", sketches(F.col("text"), words).alias("s")).select("doc", "s.*"), "sketches")
     # One document stands for all with the same set.
     firsts = sketched.where("digest IS NOT NULL").groupBy("digest").agg(
         F.min("doc").alias("doc"), F.any_value("bands").alias("bands"), F.max("n_shingles").alias("size"), F.count("*").alias("copies")
@@ -185,7 +186,7 @@ def near_duplicates(
     # A cluster is named after its first document, which is put into every block and so ties them together.
     places = F.when(F.col("doc") == F.col("cluster"), F.sequence(F.lit(0), F.col("blocks") - 1)).otherwise(F.array("own"))
     places = F.transform(places, lambda block: F.struct(F.lit(0).alias("side"), block.alias("low"), block.alias("high")))
-    links = written(spark, links_within(members.withColumn("places", places), docs, similarity), "links")
+    links = written(spark, links_within(members.withColumn("places", places), docs, similarity, words), "links")
 
     # What is now connected with a cluster's first document needs no comparison among itself, only with the others.
     tied = links.select("doc", F.col("first").alias("cluster"), F.lit(True).alias("tied")).distinct()
@@ -202,7 +203,7 @@ def near_duplicates(
                 F.transform(rest, lambda block: place(2, F.least(own, block), F.greatest(own, block))),
             )
         )
-        links = links.union(links_within(split.join(others, "cluster").withColumn("places", places), docs, similarity))
+        links = links.union(links_within(split.join(others, "cluster").withColumn("places", places), docs, similarity, words))
     groups = connected_components(links, "doc", "first").withColumnRenamed("vertex", "doc")
     # Stored, so that Spark can split a set that a large share of the documents have.
     found = firsts.join(groups, "doc", "left").where("copies > 1 OR component IS NOT NULL")
@@ -214,5 +215,5 @@ def near_duplicates(
 
 def document_near_duplicates(spark: SparkSession, root: str) -> DataFrame:
     """The near-duplicate group of every document, of which the first is kept."""
-    groups = near_duplicates(spark, read_table(spark, root, "documents"))
+    groups = near_duplicates(spark, read_table(spark, root, "documents"), words=4)
     return groups.withColumn("kept", F.col("doc_id") == F.col("component_id"))

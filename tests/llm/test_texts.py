@@ -81,6 +81,16 @@ def test_near_duplicates_equal_brute_force(spark, docs, monkeypatch, block_docs)
     assert near_duplicates.near_duplicates(spark, docs.limit(0)).count() == 0
 
 
+def test_pipeline_drops_near_duplicates_by_five_word_shingles(spark):
+    """Made-up texts and copies with one word changed; of 44 words, 0.82 of the four-word and 0.78 of the five-word shingles are shared."""
+    rows = []
+    for name, n in (("a", 44), ("b", 60)):
+        words = [f"{name}{i}" for i in range(n)]
+        rows += [(len(rows), " ".join(words)), (len(rows) + 1, " ".join([*words[:20], "new", *words[21:]]))]
+    kept = corpus_pipeline.drop_near_duplicates(spark, spark.createDataFrame(rows, "doc_id long, text string"), "")
+    assert sorted(r.doc_id for r in kept.collect()) == [0, 1, 2]
+
+
 def test_sketches_fill_every_coordinate_and_estimate_similarity():
     for size in (1, 2, 7, 300):
         assert near_duplicates.sketch(near_duplicates.mix(np.arange(size, dtype=np.uint64))).max() < 2**64 - 1
