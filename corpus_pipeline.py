@@ -28,7 +28,7 @@ def keep_good_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The documents that are not likely to be labelled toxic."""
     scored = toxicity.toxicity(spark, docs, read_table(spark, sf_dir, "labels"))
-    toxic = scored.where("score >= 0.5").select("doc_id")
+    toxic = scored.where(F.col("score") >= toxicity.THRESHOLD).select("doc_id")
     return docs.join(toxic, "doc_id", "left_anti").select(*docs.columns)
 
 

@@ -189,6 +189,16 @@ def test_toxicity_on_held_out_labels(spark):
     assert toxicity.toxicity(spark, docs, docs.select("doc_id", "toxic").limit(0)).where("score > 0").count() == 0
 
 
+def test_pipeline_drops_what_the_scorer_calls_toxic(spark, tmp_path, monkeypatch):
+    """Made-up scores on both sides of the threshold."""
+    score = toxicity.toxicity
+    monkeypatch.setattr(toxicity, "toxicity", lambda *a, **k: score(*a, **k).withColumn("score", F.col("doc_id") / 100))
+    spark.createDataFrame([], "doc_id long, toxic int").write.parquet(str(tmp_path / "labels.parquet"))
+    docs = spark.createDataFrame([(n, "some text") for n in (0, 29, 30, 49, 50, 99)], "doc_id long, text string")
+    kept = corpus_pipeline.drop_toxic(spark, docs, str(tmp_path))
+    assert sorted(r.doc_id for r in kept.collect()) == [0, 29]
+
+
 def test_pipeline_stages_keep_the_columns_and_clean_documents(spark):
     root = f"{data_root()}/odd"
     docs = spark.read.parquet(f"{root}/documents.parquet")
