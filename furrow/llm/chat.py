@@ -36,14 +36,16 @@ def perspectives(spark: SparkSession, turns: DataFrame, shared: Sequence[str] =
     * ``trained`` holds the character ranges of ``text`` that the speaker says, end marks included.
     * Roles in ``shared`` speak to everyone and get no view of their own; a conversation of only such roles has no row.
     * A NULL role is a participant named ``unknown``; a NULL text is empty; a NULL turn comes first.
+    * Turns with a NULL conv_id are one conversation, whose views have a NULL conv_id.
     * Turns with equal numbers are ordered by role and text, and repeated rows are kept.
     * ``part`` is 0, or the number of ``TURNS`` turn numbers passed; pieces of a part follow each other.
     """
     turns = turns.select("conv_id", "turn", "role", "text")
     heard = F.col("role").isin(*shared) if shared else F.lit(False)
     speakers = turns.where(~F.coalesce(heard, F.lit(False))).select("conv_id", F.col("role").alias("speaker")).distinct()
+    speakers = speakers.withColumnRenamed("conv_id", "heard_in")
     # A stored table, so that Spark can split a conversation with a large share of the turns.
-    views = turns.join(written(spark, speakers, "speakers"), "conv_id")
+    views = turns.join(written(spark, speakers, "speakers"), F.col("conv_id").eqNullSafe(F.col("heard_in")))
     part = F.coalesce(F.floor(F.col("turn") / TURNS), F.lit(0)).cast("long")
     keys = ["conv_id", "speaker", "part"]
     ordered = views.select("conv_id", "speaker", part.alias("part"), "turn", "role", "text").repartition(*keys)

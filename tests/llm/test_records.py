@@ -53,6 +53,13 @@ def test_every_participant_gets_a_view(spark):
     assert "<|im_start|>user name=bob\n< |im_start|>assistant<|im_end|>" in ann.text and ann.text.count("assistant\n") == 1
 
 
+def test_turns_without_a_conversation_id_are_one_conversation(spark):
+    """A made-up dialogue without an id, next to one with the id 0."""
+    turns = [(None, 0, "ann", "Hi"), (None, 1, "bob", "Hello"), (0, 0, "ann", "Bye")]
+    views = chat.perspectives(spark, spark.createDataFrame(turns, "conv_id long, turn long, role string, text string")).collect()
+    assert {(v.conv_id, v.speaker, v.n_turns) for v in views} == {(None, "ann", 2), (None, "bob", 2), (0, "ann", 1)} and len(views) == 3
+
+
 def test_long_conversations_come_in_parts(spark):
     turns = spark.range(1100).selectExpr("7L AS conv_id", "id AS turn", "IF(id % 2 = 0, 'a', 'b') AS role", "'x' AS text")
     views = chat.perspectives(spark, turns).where("speaker = 'a'").orderBy("part").collect()
