@@ -26,17 +26,21 @@ def keep_good_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents that are not likely to be labelled toxic."""
-    scored = toxicity.toxicity(spark, docs, read_table(spark, sf_dir, "labels"))
-    toxic = scored.where(F.col("score") >= toxicity.THRESHOLD).select("doc_id")
-    return docs.join(toxic, "doc_id", "left_anti").select(*docs.columns)
+    """The documents that are not likely to be labelled toxic; each row goes by its own text, whatever its id."""
+    scored = toxicity.toxicity(spark, docs, read_table(spark, sf_dir, "labels"), carry=docs.columns)
+    return scored.where(F.col("score") < toxicity.THRESHOLD).select("carried.*")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The first document of each group of near duplicates."""
-    groups = near_duplicates.near_duplicates(spark, docs, words=SHINGLE_WORDS)
-    copies = groups.where("doc_id != component_id").select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
+    """One row of each group of near duplicates: that with the smallest id, or any if none has an id."""
+    # Ids can repeat or be NULL, so rows get numbers; stored, because Spark may number them otherwise the next time.
+    rows = written(spark, docs.withColumn("__row", F.monotonically_increasing_id()), "numbered_documents")
+    ids = rows.select("__row", "doc_id")
+    groups = near_duplicates.near_duplicates(spark, rows, key="__row", words=SHINGLE_WORDS).join(ids, "__row")
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "__row"))
+    kept = groups.groupBy("component_id").agg(first.alias("first")).select("first.__row")
+    copies = written(spark, ids.select("__row").join(kept, "__row", "left_anti"), "copies")
+    return rows.join(copies, "__row", "left_anti").select(*docs.columns)
 
 
 def cut_benchmarks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

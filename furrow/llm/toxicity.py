@@ -16,7 +16,7 @@ grow with the corpus.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from zlib import crc32
 
@@ -208,7 +208,13 @@ def fit_curve(x: np.ndarray, toxic: np.ndarray, clean: np.ndarray) -> tuple[floa
 
 
 def toxicity(
-    spark: SparkSession, docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "text", label: str = "toxic"
+    spark: SparkSession,
+    docs: DataFrame,
+    labels: DataFrame,
+    key: str = "doc_id",
+    text: str = "text",
+    label: str = "toxic",
+    carry: Sequence[str] = (),
 ) -> DataFrame:
     """``key, fold, n_words, score, passages`` for every document; ``score`` is the probability of the label 1.
 
@@ -217,21 +223,25 @@ def toxicity(
     Token statistics cover every document.  Documents with a label are scored
     by what the other folds taught, so the curve is fitted to honest scores.
     Empty and NULL texts have no segment and get the score of nothing found.
-    Without labels of both kinds every score is 0.  Other columns of ``docs``
-    are not looked at; a repeated or NULL key is scored like any other.
+    Without labels of both kinds every score is 0.  A repeated or NULL key is
+    scored like any other.  The columns in ``carry`` come back with their row's
+    score, as a struct ``carried``; others of ``docs`` are not looked at.
     """
-    docs = docs.select(F.col(key).alias("doc"), F.col(text).alias("text")).withColumn("fold", F.coalesce(fold(F.col("doc")), F.lit(HIDDEN)))
+    carried = [F.struct(*carry).alias("carried")] if carry else []
+    docs = docs.select(F.col(key).alias("doc"), F.col(text).alias("text"), *carried)
+    carried = ["carried"] if carry else []
+    docs = docs.withColumn("fold", F.coalesce(fold(F.col("doc")), F.lit(HIDDEN)))
     known = training_labels(labels, key, label).select(F.col(key).alias("doc"), "toxic")
     known = written(spark, known, "toxicity_labels")
     counts = token_counts(docs.join(F.broadcast(known), "doc", "left"), "text")
     corpus, by_label = counts.sum(axis=0), counts[1:].reshape(FOLDS, 2, BUCKETS)
     if not by_label.sum(axis=(0, 2)).all():
-        return docs.select(F.col("doc").alias(key), "fold", F.lit(0).cast("long").alias("n_words"), F.lit(0.0).alias("score"), F.expr(NO_PASSAGES).alias("passages"))
+        return docs.select(F.col("doc").alias(key), "fold", F.lit(0).cast("long").alias("n_words"), F.lit(0.0).alias("score"), F.expr(NO_PASSAGES).alias("passages"), *carried)
     learned = [log_odds(*(by_label.sum(axis=0) - by_label[f])[::-1], corpus) for f in range(FOLDS)]
     model = Model(np.stack([scores for scores, _ in learned]), np.array([rate for _, rate in learned]))
 
-    found = docs.select("doc", "fold", scored_segments(F.col("text"), F.col("fold"), model).alias("found"))
-    found = written(spark, found.select("doc", "fold", "found.*"), "toxicity_segments")
+    found = docs.select("doc", "fold", *carried, scored_segments(F.col("text"), F.col("fold"), model).alias("found"))
+    found = written(spark, found.select("doc", "fold", *carried, "found.*"), "toxicity_segments")
     labelled = found.join(F.broadcast(known), "doc")
     # The chance that a clean text stays below x is exp(-constant * n_words * exp(-x)).
     clean = labelled.where("toxic = 0").agg(F.count("*"), F.sum(F.col("n_words") * F.exp(-F.col("best")))).first()
@@ -241,7 +251,7 @@ def toxicity(
     table = labelled.groupBy(level.alias("x")).agg(F.sum("toxic").alias("toxic"), F.sum(1 - F.col("toxic")).alias("clean")).toPandas()
     model.curve = fit_curve(*[table[c].to_numpy(float) for c in ("x", "toxic", "clean")])
     score = 1 / (1 + F.exp(-(model.curve[0] + model.curve[1] * x)))
-    return found.select(F.col("doc").alias(key), "fold", "n_words", score.alias("score"), significant(model).alias("passages"))
+    return found.select(F.col("doc").alias(key), "fold", "n_words", score.alias("score"), significant(model).alias("passages"), *carried)
 
 
 def document_toxicity(spark: SparkSession, root: str) -> DataFrame:

@@ -199,6 +199,28 @@ def test_pipeline_drops_what_the_scorer_calls_toxic(spark, tmp_path, monkeypatch
     assert sorted(r.doc_id for r in kept.collect()) == [0, 29]
 
 
+def test_pipeline_keeps_one_copy_whatever_the_ids(spark):
+    """Made-up texts whose rows repeat an id or have none."""
+    a, b, c = (" ".join(f"{name}{i}" for i in range(60)) for name in "abc")
+    rows = [(None, a), (5, a), (5, a), (9, a), (5, b), (None, b + " new"), (None, c), (None, c), (None, None), (None, "")]
+    kept = corpus_pipeline.drop_near_duplicates(spark, spark.createDataFrame(rows, "doc_id long, text string"), "")
+    assert sorted(map(str, map(tuple, kept.collect()))) == sorted(map(str, [(5, a), (5, b), (None, c), (None, None), (None, "")]))
+
+
+def test_pipeline_drops_toxic_rows_whatever_the_ids(spark, tmp_path):
+    """Made-up texts in which a few words mark the label; some rows repeat an id or have none."""
+    rng = np.random.default_rng(0)
+    rows = [(i, " ".join([f"word{n}" for n in rng.integers(0, 60, 80)] + ["rotten", "vile"] * (i % 4 == 0))) for i in range(800)]
+    labels = spark.createDataFrame([(i, int(i % 4 == 0)) for i in range(800)], "doc_id long, toxic int")
+    labels.write.parquet(str(tmp_path / "labels.parquet"))
+    toxic, clean = rows[0][1], rows[1][1]
+    odd = [(None, toxic + " 1"), (None, clean + " 2"), (1000, toxic + " 3"), (1000, clean + " 4"), (1000, clean + " 4")]
+    docs = spark.createDataFrame(rows + odd, "doc_id long, text string")
+    kept = corpus_pipeline.drop_toxic(spark, docs, str(tmp_path))
+    assert kept.columns == docs.columns
+    assert sorted(r.text[-1] for r in kept.where("doc_id IS NULL OR doc_id = 1000").collect()) == ["2", "4", "4"]
+
+
 def test_pipeline_stages_keep_the_columns_and_clean_documents(spark):
     root = f"{data_root()}/odd"
     docs = spark.read.parquet(f"{root}/documents.parquet")
