@@ -9,7 +9,8 @@ makes scores of short and long texts comparable.  A text's passages add up to
 its evidence, and a logistic curve turns that into a probability.
 
 Tokens are words cut to their first letters, so inflected forms count
-together, and hashed to a fixed number of buckets, so the model's size does not
+together.  Scripts without spaces between words give overlapping pairs of
+characters instead, so that every word of a clause counts.  Tokens are hashed to a fixed number of buckets, so the model's size does not
 grow with the corpus.
 """
 
@@ -38,7 +39,15 @@ DRIFT = 0.02  # taken off every token, so that segments end where nothing speaks
 CHANCE = 0.05  # how many segments as high as a significant one a clean text of the same length has on average
 LEAST_CONSTANT = 0.001  # of the extreme-value law; segments that no larger constant makes significant are not kept
 THRESHOLD = 0.3
+# Thai, Lao, Burmese, Khmer, Japanese syllables and Chinese characters.
+UNSPACED = (
+    "\u0e01-\u0e3a\u0e40-\u0e4e\u0e81-\u0ece\u1000-\u103f\u1050-\u108f\u1780-\u17d3"
+    "\u3005-\u3007\u3041-\u309f\u30a1-\u30fa\u30fc-\u30ff\u31f0-\u31ff\uff66-\uff9f"
+    "\u3400-\u4dbf\u4e00-\u9fff\uf900-\ufaff\U00020000-\U0003ffff"
+)
 WORD = re.compile(r"\w+")
+WORD_OR_CLAUSE = re.compile(rf"([{UNSPACED}]+)|[^\W{UNSPACED}]+")
+ANY_UNSPACED = re.compile(f"[{UNSPACED}]")
 NO_PASSAGES = "CAST(array() AS array<struct<begin:int,end:int,score:double>>)"
 
 
@@ -52,10 +61,21 @@ class Stems(dict):
         return bucket
 
 
+def tokens(text: str) -> list[str]:
+    """The stems of a text's words, in order; a run of an unspaced script gives each two neighbouring characters."""
+    text = text.lower()
+    if text.isascii() or not ANY_UNSPACED.search(text):
+        return [word[:STEM] for word in WORD.findall(text)]
+    found = []
+    for match in WORD_OR_CLAUSE.finditer(text):
+        run = match[0]
+        found += [run[i : i + 2] for i in range(max(1, len(run) - 1))] if match[1] else [run[:STEM]]
+    return found
+
+
 def buckets(text: str | None, stems: Stems) -> np.ndarray:
-    """The bucket of every word of a text, in order; a NULL text has none."""
-    found = [stems[word[:STEM]] for word in WORD.findall((text or "").lower())]
-    return np.array(found, np.int64)
+    """The bucket of every token of a text, in order; a NULL text has none."""
+    return np.array([stems[token] for token in tokens(text or "")], np.int64)
 
 
 def fold(key: Column) -> Column:
@@ -151,8 +171,8 @@ class Model:
 def scored_segments(text: Column, fold: Column, model: Model) -> Column:
     """``n_words``; ``best``, the highest segment score; and the ``passages`` that may be significant.
 
-    Scores are multiplied by their fold's rate.  Passages are given by the
-    numbers of their words, from ``begin`` up to ``end``.
+    Scores are multiplied by their fold's rate.  Words are counted as ``tokens``
+    gives them, and passages go from number ``begin`` up to ``end``.
     """
     scores, rates = model.scores.astype(np.float32), model.rates
     kind = pa.list_(pa.struct([("begin", pa.int32()), ("end", pa.int32()), ("score", pa.float64())]))

@@ -169,6 +169,11 @@ def test_segments_are_the_maximal_ones():
     assert [(b, e) for _, b, e in toxicity.segments(scores)] == [(0, 1), (2, 3), (4, 11)]
 
 
+def test_every_part_of_an_unspaced_clause_is_a_token():
+    assert toxicity.tokens("Inflected été 12345") == ["infl", "été", "1234"]
+    assert toxicity.tokens("今日は天気が悪い。犬 Running後ろ") == ["今日", "日は", "は天", "天気", "気が", "が悪", "悪い", "犬", "runn", "後ろ"]
+
+
 def test_toxicity_on_held_out_labels(spark):
     """Made-up texts in which a few words mark the label."""
     rng = np.random.default_rng(0)
