@@ -1,7 +1,8 @@
 """Passages of benchmark items in training texts, found with an FM-index per shard.
 
-Items are cut into phrases of ``WINDOW`` consecutive words.  Each batch of
-documents is a shard: its words become numbers, the Burrows-Wheeler transform
+Items are cut into phrases of ``WINDOW`` consecutive words, which are stored in
+blocks of bounded size and searched one block after another.  Up to
+``SHARD_TEXTS`` documents are a shard: its words become numbers, the Burrows-Wheeler transform
 of that sequence goes into a wavelet matrix, and all phrases are searched in
 it at once, backward, word by word.  Places come from sampled suffix positions.
 Words that no item has are breaks in the sequence, and stretches between
@@ -10,6 +11,7 @@ breaks that are too short for any phrase are left out of the index.
 
 from __future__ import annotations
 
+import pickle
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
 from itertools import repeat
@@ -19,11 +21,15 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from furrow.llm.shared_files import new_file, open_filesystem
+from furrow.sources.sinks import new_run_folder, written
 from furrow.sources.tables import read_table
 
 WINDOW = 10
 SAMPLE = 8  # every eighth suffix position is kept
-ITEM_WORDS = 2_000_000  # of benchmark text searched at once
+ITEM_WORDS = 500_000  # of benchmark text searched at once
+SHARD_TEXTS = 1000  # in one index
+PIECE_WORDS = 1000  # phrases of an item that stay together
 HITS = "struct<n_words:long,spans:array<struct<begin:long,end:long>>,items:array<string>>"
 # A-Z in lower case, other ASCII characters but digits and letters as spaces, the rest unchanged.
 WORD_BYTES = bytes(ord(chr(b).lower()) if b > 127 or chr(b).isalnum() else 32 for b in range(128)) + bytes(range(128, 256))
@@ -188,30 +194,65 @@ class Phrases:
         return kept[index.locate(suffixes)], phrase
 
 
-def phrase_blocks(items: DataFrame, key: str = "item_id", text: str = "text", window: int = WINDOW) -> Iterator[Phrases]:
-    """The phrases of all items, ``ITEM_WORDS`` words at a time.
+def phrase_files(items: DataFrame, key: str = "item_id", text: str = "text", window: int = WINDOW) -> list[str]:
+    """Files in shared storage with the ``Phrases`` of all items, from about ``ITEM_WORDS`` words each.
 
-    Items pass through the driver one partition after another.  Rows with the
-    same key are one item, a NULL key is the item ``null``, and items without
-    words have no phrases.
+    Long items are cut into pieces that overlap, so that no phrase is lost.
+    Rows with the same key are one item, a NULL key is the item ``null``, and
+    items without words have no phrases.
     """
-    block, size = [], 0
-    for name, value in items.select(F.coalesce(F.col(key).cast("string"), F.lit("null")), text).toLocalIterator():
-        block.append((name, words_of(value)))
-        size += len(block[-1][1])
-        if size >= ITEM_WORDS:
-            yield Phrases(block, window)
-            block, size = [], 0
-    if block:
-        yield Phrases(block, window)
+    spark, step = items.sparkSession, PIECE_WORDS
 
-
-def hits_of(text: Column, block: Phrases) -> Column:
-    """``HITS`` of ``text`` for one block of phrases."""
-
-    @F.arrow_udf(HITS)
-    def find(texts: pa.Array) -> pa.Array:
-        return block.find(texts.to_pylist())
+    @F.arrow_udf("array<string>")
+    def cut(texts: pa.Array) -> pa.Array:
+        out = []
+        for value in texts.to_pylist():
+            words = words_of(value)
+            starts = range(0, max(1, len(words) - window + 1), step)
+            out.append([b" ".join(words[i : i + step + window - 1]).decode() for i in starts])
+        return pa.array(out, pa.list_(pa.string()))
+
+    pieces = items.select(F.coalesce(F.col(key).cast("string"), F.lit("null")).alias("item"), F.explode(cut(F.col(text))).alias("piece"))
+    pieces = written(spark, pieces.where("piece != ''").distinct(), "benchmark_pieces")
+    n_words = pieces.agg(F.sum(F.size(F.split("piece", " ")))).first()[0] or 0
+    block = F.pmod(F.xxhash64("item", "piece"), F.lit(max(1, -(-n_words // ITEM_WORDS))))
+    folder = new_run_folder(spark, "benchmark_phrases")
+
+    def store(group: pa.Table) -> pa.Table:
+        found = Phrases(zip(group["item"].to_pylist(), map(words_of, group["piece"].to_pylist())), window)
+        uri, files, path = new_file(folder, ".phrases")
+        with files.open_output_stream(path) as out:
+            pickle.dump(found, out, pickle.HIGHEST_PROTOCOL)
+        return pa.table({"uri": [uri]})
+
+    stored = pieces.withColumn("block", block).groupBy("block").applyInArrow(store, "uri string")
+    return [row.uri for row in stored.collect()]
+
+
+def hits_of(text: Column, phrases: list[str]) -> Column:
+    """An array with the ``HITS`` of ``text`` for each file of phrases; tasks hold one file at a time."""
+
+    @F.arrow_udf(f"array<{HITS}>")
+    def find(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        held: dict[str, Phrases] = {}
+
+        def load(uri: str) -> Phrases:
+            if uri not in held:
+                held.clear()
+                files, path = open_filesystem(uri)
+                with files.open_input_stream(path) as data:
+                    held[uri] = pickle.loads(data.read())
+            return held[uri]
+
+        def search(block: Phrases, texts: pa.Array) -> pa.Array:
+            starts = range(0, max(1, len(texts)), SHARD_TEXTS)
+            return pa.concat_arrays([block.find(texts.slice(i, SHARD_TEXTS).to_pylist()) for i in starts])
+
+        for texts in batches:
+            found = [search(load(uri), texts) for uri in phrases] or [search(Phrases([], WINDOW), texts)]
+            by_text = np.arange(len(found) * len(texts)).reshape(len(found), -1).T.ravel()
+            ends = np.arange(len(texts) + 1) * len(found)
+            yield pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.concat_arrays(found).take(pa.array(by_text)))
 
     return find.asNondeterministic()(text)
 
@@ -223,15 +264,13 @@ def with_hits(docs: DataFrame, items: DataFrame, text: str = "text", into: str =
     ``begin`` up to ``end``; ``items`` are those whose phrases occur.  NULL
     texts have no words, and without items nothing is hit.
     """
-    blocks = list(phrase_blocks(items)) or [Phrases([], WINDOW)]
-    found = {f"__hits{i}": hits_of(F.col(text), block) for i, block in enumerate(blocks)}
-    every = lambda field: F.flatten(F.array(*[F.col(name)[field] for name in found]))
+    found = F.col("__found")
     merged = F.struct(
-        F.col("__hits0.n_words").alias("n_words"),
-        F.array_sort(every("spans")).alias("spans"),
-        F.array_sort(F.array_distinct(every("items"))).alias("items"),
+        found[0]["n_words"].alias("n_words"),
+        F.array_sort(F.flatten(found["spans"])).alias("spans"),
+        F.array_sort(F.array_distinct(F.flatten(found["items"]))).alias("items"),
     )
-    return docs.withColumns(found).withColumn(into, merged).drop(*found)
+    return docs.withColumn("__found", hits_of(F.col(text), phrase_files(items))).withColumn(into, merged).drop("__found")
 
 
 def n_hit(spans: Column) -> Column:

@@ -99,7 +99,11 @@ def test_sketches_fill_every_coordinate_and_estimate_similarity():
     assert abs(same.mean() - 0.8) < 0.04
 
 
-def test_decontamination_equals_brute_force(spark, docs):
+@pytest.mark.parametrize("item_words, piece_words, shard_texts", [(500_000, 1000, 1000), (12, 3, 2)])
+def test_decontamination_equals_brute_force(spark, docs, monkeypatch, item_words, piece_words, shard_texts):
+    monkeypatch.setattr(decontamination, "ITEM_WORDS", item_words)
+    monkeypatch.setattr(decontamination, "PIECE_WORDS", piece_words)
+    monkeypatch.setattr(decontamination, "SHARD_TEXTS", shard_texts)
     text = texts_of(docs)
     items = spark.createDataFrame([(1, text[10]), (2, "One"), (2, "nowhere to be found"), (3, None), (None, "rest")], "item_id long, text string")
     words_of = lambda t: re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", re.sub("[A-Z]", lambda m: m[0].lower(), t or ""))
@@ -117,6 +121,15 @@ def test_decontamination_equals_brute_force(spark, docs):
     assert decontamination.with_hits(docs, items.limit(0)).where("size(hits.spans) > 0").count() == 0
 
 
+def test_benchmark_items_stay_off_the_driver(spark, docs, monkeypatch):
+    """Made-up items; their phrases lie in several files, and only the files' names are collected."""
+    monkeypatch.setattr(decontamination, "ITEM_WORDS", 100)
+    monkeypatch.setattr(type(docs), "toLocalIterator", None)
+    items = spark.range(60).selectExpr("id AS item_id", "concat_ws(' ', transform(sequence(1, 20), i -> concat('w', id, 'x', i))) AS text")
+    assert len(decontamination.phrase_files(items)) > 5
+    assert decontamination.with_hits(items, items).where("size(hits.items) = 1 AND hits.items[0] = item_id").count() == 60
+
+
 def test_words_encode_as_the_library_does():
     encoder = library_encoder(vocabulary("byte_bpe_50k.json"))
     library = Tokenizer.from_str(vocabulary("byte_bpe_50k.json"))
