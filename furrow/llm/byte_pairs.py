@@ -96,12 +96,18 @@ class BytePairs:
         )
 
 
+@lru_cache(1)
+def shared_encoder(ranks: bytes) -> WordEncoder:
+    """The encoder of this process, which keeps the words it has met from one task to the next."""
+    return BytePairs(read_ranks(ranks)).encoder()
+
+
 def encode(text: Column, ranks: bytes) -> Column:
-    """The ids of each whole text under a rank file's content; a NULL text has none."""
+    """The ids of each whole text under a rank file's content; a NULL text is encoded like an empty one, to no ids."""
 
     @F.arrow_udf("array<int>")
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        encoder = BytePairs(read_ranks(ranks)).encoder()
+        encoder = shared_encoder(ranks)
         for texts in batches:
             ids = [encoder.ids(t.as_py() or "") for t in texts]
             ends = np.cumsum([0] + [len(i) // 4 for i in ids], dtype=np.int32)

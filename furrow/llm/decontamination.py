@@ -18,6 +18,7 @@ from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -229,10 +230,26 @@ def phrase_files(items: DataFrame, key: str = "item_id", text: str = "text", win
     return [row.uri for row in stored.collect()]
 
 
-def hits_of(text: Column, phrases: list[str]) -> Column:
-    """An array with the ``HITS`` of ``text`` for each file of phrases; tasks hold one file at a time."""
+def without_words(text: str, spans: Iterable[tuple[int, int]]) -> str:
+    """``text`` without the words in ``spans``, which are sorted, and what stands between them."""
+    data = text.encode()
+    word = np.frombuffer(data.translate(WORD_BYTES), np.uint8) != 32
+    edges = np.flatnonzero(np.diff(np.concatenate(([False], word, [False]))))
+    starts, ends = edges[::2], edges[1::2]
+    upto, left = 0, []
+    for begin, end in spans:
+        left.append(data[upto : max(upto, starts[begin])])
+        upto = max(upto, ends[end - 1])
+    return b"".join([*left, data[upto:]]).decode()
 
-    @F.arrow_udf(f"array<{HITS}>")
+
+def hits_of(text: Column, phrases: list[str], cut: bool = False) -> Column:
+    """``found``, an array with the ``HITS`` of ``text`` for each file of phrases, and with ``cut`` the text that is ``left`` without them.
+
+    Both come from one Python step.  Tasks hold one file of phrases at a time, and keep a single one.
+    """
+
+    @F.arrow_udf(f"found array<{HITS}>, left string")
     def find(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         held: dict[str, Phrases] = {}
 
@@ -248,29 +265,41 @@ def hits_of(text: Column, phrases: list[str]) -> Column:
             starts = range(0, max(1, len(texts)), SHARD_TEXTS)
             return pa.concat_arrays([block.find(texts.slice(i, SHARD_TEXTS).to_pylist()) for i in starts])
 
+        def remaining(texts: pa.Array, found: list[pa.Array]) -> pa.Array:
+            spans = [hits.field("spans") for hits in found]
+            hit = np.flatnonzero(np.any([pa.compute.list_value_length(s).to_numpy(False) > 0 for s in spans], axis=0))
+            left = texts.to_pylist() if len(hit) else []
+            for i in hit.tolist():
+                left[i] = without_words(left[i], sorted((s["begin"], s["end"]) for of in spans for s in of[i].as_py()))
+            return pa.array(left, pa.string()) if len(hit) else texts.cast(pa.string())
+
         for texts in batches:
             found = [search(load(uri), texts) for uri in phrases] or [search(Phrases([], WINDOW), texts)]
             by_text = np.arange(len(found) * len(texts)).reshape(len(found), -1).T.ravel()
             ends = np.arange(len(texts) + 1) * len(found)
-            yield pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.concat_arrays(found).take(pa.array(by_text)))
+            lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.concat_arrays(found).take(pa.array(by_text)))
+            left = remaining(texts, found) if cut else pa.nulls(len(texts), pa.string())
+            yield pa.StructArray.from_arrays([lists, left], ["found", "left"])
 
     return find.asNondeterministic()(text)
 
 
-def with_hits(docs: DataFrame, items: DataFrame, text: str = "text", into: str = "hits") -> DataFrame:
+def with_hits(docs: DataFrame, items: DataFrame, text: str = "text", into: str = "hits", left: str | None = None) -> DataFrame:
     """``docs`` with a struct column ``into`` (``HITS``), replacing one of that name.
 
     ``spans`` are the words of ``text`` inside phrases, as word numbers from
     ``begin`` up to ``end``; ``items`` are those whose phrases occur.  NULL
-    texts have no words, and without items nothing is hit.
+    texts have no words, and without items nothing is hit.  If ``left`` is
+    given, that column holds the text without the phrases.
     """
-    found = F.col("__found")
+    found = F.col("__hits_of.found")
     merged = F.struct(
         found[0]["n_words"].alias("n_words"),
         F.array_sort(F.flatten(found["spans"])).alias("spans"),
         F.array_sort(F.array_distinct(F.flatten(found["items"]))).alias("items"),
     )
-    return docs.withColumn("__found", hits_of(F.col(text), phrase_files(items))).withColumn(into, merged).drop("__found")
+    searched = docs.withColumn("__hits_of", hits_of(F.col(text), phrase_files(items), cut=left is not None))
+    return searched.withColumns({into: merged} | ({left: F.col("__hits_of.left")} if left else {})).drop("__hits_of")
 
 
 def n_hit(spans: Column) -> Column:
@@ -284,29 +313,6 @@ def n_hit(spans: Column) -> Column:
     return F.aggregate(spans, start, add, lambda seen: seen["n"])
 
 
-def without_spans(text: Column, spans: Column) -> Column:
-    """``text`` without the words in ``spans`` and what stands between them."""
-
-    @F.arrow_udf("string")
-    def cut(texts: pa.Array, spans: pa.Array) -> pa.Array:
-        out = []
-        for value, found in zip(texts.to_pylist(), spans.to_pylist()):
-            if found:
-                data = value.encode()
-                word = np.frombuffer(data.translate(WORD_BYTES), np.uint8) != 32
-                edges = np.flatnonzero(np.diff(np.concatenate(([False], word, [False]))))
-                starts, ends = edges[::2], edges[1::2]
-                upto, left = 0, []
-                for span in found:
-                    left.append(data[upto : max(upto, starts[span["begin"]])])
-                    upto = max(upto, ends[span["end"] - 1])
-                value = b"".join([*left, data[upto:]]).decode()
-            out.append(value)
-        return pa.array(out, pa.string())
-
-    return cut.asNondeterministic()(text, spans)
-
-
 def document_leaks(spark: SparkSession, root: str) -> DataFrame:
     """For every document, how many of its words are in passages of benchmark items, and of which items."""
     docs = read_table(spark, root, "documents").select("doc_id", "text")

@@ -137,7 +137,7 @@ def connected(sets: list[np.ndarray], similarity: int = SIMILARITY) -> np.ndarra
         label = lower
 
 
-def links_within(members: DataFrame, docs: DataFrame, similarity: int, words: int = WORDS) -> DataFrame:
+def links_within(members: DataFrame, texts: DataFrame, similarity: int, words: int = WORDS) -> DataFrame:
     """``doc, first``: each document linked, directly or through others, with an earlier one in the same place.
 
     ``places`` of ``members`` lists where in its cluster a document is compared.
@@ -151,8 +151,7 @@ def links_within(members: DataFrame, docs: DataFrame, similarity: int, words: in
         linked = np.flatnonzero(label != np.arange(len(ids)))
         return pa.table({"doc": ids[order[linked]], "first": ids[order[label[linked]]]})
 
-    texts = members.select("doc", "cluster", "places").join(docs, "doc")
-    placed = texts.select("cluster", "doc", F.col("text").cast("binary").alias("text"), F.inline("places"))
+    placed = members.select("doc", "cluster", "places").join(texts, "doc").select("cluster", "doc", F.col("text").cast("binary").alias("text"), F.inline("places"))
     return placed.groupBy("cluster", "side", "low", "high").applyInArrow(link, "doc long, first long")
 
 
@@ -182,11 +181,13 @@ def near_duplicates(
 
     blocks = F.ceil(F.greatest(F.count("*") / BLOCK_DOCS, F.sum("size") / BLOCK_SHINGLES)).cast("int")
     sizes = written(spark, clusters.groupBy("cluster").agg(blocks.alias("blocks")), "cluster_blocks")
+    # Few texts are compared; stored apart, so that all others are passed over once.
+    texts = written(spark, docs.join(clusters.select("doc"), "doc"), "compared_texts")
     members = clusters.join(sizes, "cluster").withColumn("own", F.pmod(F.xxhash64("doc"), F.col("blocks")).cast("int"))
     # A cluster is named after its first document, which is put into every block and so ties them together.
     places = F.when(F.col("doc") == F.col("cluster"), F.sequence(F.lit(0), F.col("blocks") - 1)).otherwise(F.array("own"))
     places = F.transform(places, lambda block: F.struct(F.lit(0).alias("side"), block.alias("low"), block.alias("high")))
-    links = written(spark, links_within(members.withColumn("places", places), docs, similarity, words), "links")
+    links = written(spark, links_within(members.withColumn("places", places), texts, similarity, words), "links")
 
     # What is now connected with a cluster's first document needs no comparison among itself, only with the others.
     tied = links.select("doc", F.col("first").alias("cluster"), F.lit(True).alias("tied")).distinct()
@@ -203,7 +204,7 @@ def near_duplicates(
                 F.transform(rest, lambda block: place(2, F.least(own, block), F.greatest(own, block))),
             )
         )
-        links = links.union(links_within(split.join(others, "cluster").withColumn("places", places), docs, similarity, words))
+        links = links.union(links_within(split.join(others, "cluster").withColumn("places", places), texts, similarity, words))
     groups = connected_components(links, "doc", "first").withColumnRenamed("vertex", "doc")
     # Stored, so that Spark can split a set that a large share of the documents have.
     found = firsts.join(groups, "doc", "left").where("copies > 1 OR component IS NOT NULL")

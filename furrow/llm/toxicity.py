@@ -160,7 +160,10 @@ def segments(scores: np.ndarray) -> list[tuple[float, int, int]]:
 
 @dataclass
 class Model:
-    """Scores and rates per fold (each learned without that fold), the law's constant and the logistic curve."""
+    """Scores and rates, the law's constant and the logistic curve.
+
+    There is one row of scores for each fold, learned without it, and a last one learned from all training labels.
+    """
 
     scores: np.ndarray
     rates: np.ndarray
@@ -240,8 +243,10 @@ def toxicity(
 
     ``passages`` are the significant toxic ones: word numbers ``begin`` up to ``end``, and ``score``.
 
-    Token statistics cover every document.  Documents with a label are scored
-    by what the other folds taught, so the curve is fitted to honest scores.
+    Token statistics cover every document.  The curve is fitted to documents
+    scored by what the other folds' labels taught.  All documents then get the
+    score of one model learned from all training labels, so equal texts have
+    equal scores whatever their keys.
     Empty and NULL texts have no segment and get the score of nothing found.
     Without labels of both kinds every score is 0.  A repeated or NULL key is
     scored like any other.  The columns in ``carry`` come back with their row's
@@ -257,12 +262,12 @@ def toxicity(
     corpus, by_label = counts.sum(axis=0), counts[1:].reshape(FOLDS, 2, BUCKETS)
     if not by_label.sum(axis=(0, 2)).all():
         return docs.select(F.col("doc").alias(key), "fold", F.lit(0).cast("long").alias("n_words"), F.lit(0.0).alias("score"), F.expr(NO_PASSAGES).alias("passages"), *carried)
-    learned = [log_odds(*(by_label.sum(axis=0) - by_label[f])[::-1], corpus) for f in range(FOLDS)]
+    without = [by_label.sum(axis=0) - by_label[f] for f in range(FOLDS)] + [by_label.sum(axis=0)]
+    learned = [log_odds(toxic, clean, corpus) for clean, toxic in without]
     model = Model(np.stack([scores for scores, _ in learned]), np.array([rate for _, rate in learned]))
 
-    found = docs.select("doc", "fold", *carried, scored_segments(F.col("text"), F.col("fold"), model).alias("found"))
-    found = written(spark, found.select("doc", "fold", *carried, "found.*"), "toxicity_segments")
-    labelled = found.join(F.broadcast(known), "doc")
+    labelled = docs.join(F.broadcast(known), "doc").select("toxic", scored_segments(F.col("text"), F.col("fold"), model).alias("found"))
+    labelled = written(spark, labelled.select("toxic", "found.*"), "toxicity_segments")
     # The chance that a clean text stays below x is exp(-constant * n_words * exp(-x)).
     clean = labelled.where("toxic = 0").agg(F.count("*"), F.sum(F.col("n_words") * F.exp(-F.col("best")))).first()
     model.constant = max(LEAST_CONSTANT, clean[0] / clean[1]) if clean[1] else 1.0
@@ -271,6 +276,9 @@ def toxicity(
     table = labelled.groupBy(level.alias("x")).agg(F.sum("toxic").alias("toxic"), F.sum(1 - F.col("toxic")).alias("clean")).toPandas()
     model.curve = fit_curve(*[table[c].to_numpy(float) for c in ("x", "toxic", "clean")])
     score = 1 / (1 + F.exp(-(model.curve[0] + model.curve[1] * x)))
+
+    found = docs.select("doc", "fold", *carried, scored_segments(F.col("text"), F.lit(FOLDS), model).alias("found"))
+    found = found.select("doc", "fold", *carried, "found.*")
     return found.select(F.col("doc").alias(key), "fold", "n_words", score.alias("score"), significant(model).alias("passages"), *carried)
 
 

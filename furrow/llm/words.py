@@ -32,12 +32,12 @@ def split_words(text: str) -> list[str]:
 class WordEncoder:
     """Encodes whole texts to little-endian 32-bit ids with ``encode``, called once per distinct word.
 
-    It forgets all words when ``limit`` of them are held, so its memory is
+    It forgets all words when they take about ``limit`` bytes, so its memory is
     bounded; frequent words are soon back.
     """
 
-    def __init__(self, encode: Callable[[str], bytes], limit: int = 1_000_000):
-        self.encode, self.limit = encode, limit
+    def __init__(self, encode: Callable[[str], bytes], limit: int = 100_000_000):
+        self.encode, self.limit, self.held = encode, limit, 0
         self.ending = lru_cache(10_000)(encode)
         self.known: dict[str, bytes] = {}  # a plain dict of plain values, which the garbage collector skips
 
@@ -48,9 +48,11 @@ class WordEncoder:
             return (self.known.get(stem) or self.word(stem)) + self.ending(word[len(stem) :])
         ids = self.encode(" " + word)
         if len(word) <= 100:  # long strings are rare and would not come again
-            if len(self.known) >= self.limit:
+            if self.held >= self.limit:
                 self.known.clear()
+                self.held = 0
             self.known[word] = ids
+            self.held += len(word) + len(ids) + 150  # what Python adds to both and to their place
         return ids
 
     def ids(self, text: str) -> bytes:

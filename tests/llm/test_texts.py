@@ -207,6 +207,25 @@ def test_toxicity_on_held_out_labels(spark):
     assert toxicity.toxicity(spark, docs, docs.select("doc_id", "toxic").limit(0)).where("score > 0").count() == 0
 
 
+def test_equal_texts_are_equally_toxic(spark):
+    """Made-up texts, each under six keys and with labels for some of them."""
+    rng = np.random.default_rng(3)
+    texts = [" ".join([f"word{n}" for n in rng.integers(0, 40, 30)] + ["rotten", "vile"] * (i % 3 == 0)) for i in range(100)]
+    docs = spark.createDataFrame([(i, texts[i % 100], int(i % 100 % 3 == 0)) for i in range(600)], "doc_id long, text string, toxic int")
+    scores = toxicity.toxicity(spark, docs, docs.select("doc_id", "toxic")).join(docs, "doc_id").groupBy("text")
+    assert scores.agg(F.count_distinct("score").alias("n")).where("n > 1").count() == 0
+
+
+def test_texts_without_passages_of_several_blocks(spark, monkeypatch):
+    """Made-up items whose phrases lie in several files and overlap in the text."""
+    monkeypatch.setattr(decontamination, "ITEM_WORDS", 12)
+    words = [f"w{i}" for i in range(60)]
+    items = [(i, " ".join(words[a:b])) for i, (a, b) in enumerate([(5, 20), (12, 30), (40, 52)])]
+    docs = spark.createDataFrame([(1, " ".join(words)), (2, "Some text."), (3, None), (4, ""), (5, items[0][1])], "doc_id long, text string")
+    found = decontamination.with_hits(docs, spark.createDataFrame(items, "item_id long, text string"), left="left")
+    assert {r.doc_id: r.left and r.left.split() for r in found.collect()} == {1: words[:5] + words[30:40] + words[52:], 2: ["Some", "text."], 3: None, 4: "", 5: ""}
+
+
 def test_pipeline_drops_what_the_scorer_calls_toxic(spark, tmp_path, monkeypatch):
     """Made-up scores on both sides of the threshold."""
     score = toxicity.toxicity
