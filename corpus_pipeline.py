@@ -22,7 +22,8 @@ SHINGLE_WORDS = 5  # texts count as near duplicates by the five-word shingles th
 
 def keep_good_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The documents that pass the current quality policy."""
-    return quality.ledger(docs).where(quality.accepted(F.col("ledger.failures"))).select(*docs.columns)
+    ledgers = quality.ledger(docs, into="__ledger")
+    return ledgers.where(quality.accepted(F.col("__ledger.failures"))).select(*docs.columns)
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -45,11 +46,12 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def cut_benchmarks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The documents without the passages they share with benchmark items; those with no words left go."""
-    found = decontamination.with_hits(docs, read_table(spark, sf_dir, "benchmark"), into="__hits")
+    found = decontamination.with_hits(docs, read_table(spark, sf_dir, "benchmark"), into="__hits", left="__left")
     hits = F.col("__hits")
-    left = found.where(decontamination.n_hit(hits["spans"]) < F.greatest(hits["n_words"], F.lit(1)))
-    text = decontamination.without_spans(F.col("text"), hits["spans"])
-    return left.withColumn("text", text).withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(*docs.columns)
+    kept = found.where(decontamination.n_hit(hits["spans"]) < F.greatest(hits["n_words"], F.lit(1))).withColumn("text", F.col("__left"))
+    if "n_chars" in docs.columns:
+        kept = kept.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+    return kept.select(*docs.columns)
 
 
 def encode_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -24,7 +24,9 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst") -
       smallest of them.
 
     Each step is an aggregate (a neighbourhood minimum) and a join back to the
-    edges, so no vertex's neighbours are ever gathered in one place.  Each
+    edges, so no vertex's neighbours are ever gathered in one place.  The minima
+    are stored before the join, because Spark splits a vertex with very many
+    neighbours only where a join's inputs are not aggregated on its key.  Each
     step's edges are checkpointed to the session's checkpoint folder, which
     keeps plans short and lets a lost executor resume from the last step.
     The loop stops when a round leaves the edges unchanged; every component
@@ -32,13 +34,13 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst") -
     """
     current = _undirected(edges.select(F.col(src).alias("a"), F.col(dst).alias("b"))).checkpoint()
     while True:
-        low = current.groupBy("a").agg(F.least(F.col("a"), F.min("b")).alias("m"))
+        low = current.groupBy("a").agg(F.least(F.col("a"), F.min("b")).alias("m")).checkpoint()
         large = current.join(low, "a").where(F.col("b") > F.col("a")).select(
             F.col("b").alias("a"), F.col("m").alias("b")
         )
         large = _undirected(large).checkpoint()
         smaller = large.where(F.col("b") < F.col("a"))
-        low_small = smaller.groupBy("a").agg(F.min("b").alias("m"))
+        low_small = smaller.groupBy("a").agg(F.min("b").alias("m")).checkpoint()
         small = smaller.join(low_small, "a").select(F.col("b").alias("a"), F.col("m").alias("b")).union(
             low_small.select("a", F.col("m").alias("b"))
         )
