@@ -31,6 +31,21 @@ def read_ranks(lines: bytes) -> dict[bytes, int]:
     return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines.splitlines())}
 
 
+class Compatible(dict):
+    """Whether two tokens stay apart when their joined bytes are merged, by ``left << 32 | right``; forgets all at half a million pairs."""
+
+    def __init__(self, pairs: BytePairs):
+        self.pairs = pairs
+
+    def __missing__(self, key: int) -> bool:
+        if len(self) >= 500_000:
+            self.clear()
+        left, right = key >> 32, key & 0xFFFFFFFF
+        tokens = self.pairs.tokens
+        self[key] = found = self.pairs.merge(tokens[left] + tokens[right]) == [left, right]
+        return found
+
+
 class BytePairs:
     """A vocabulary whose token ids are merge ranks, with every single byte in it."""
 
@@ -39,9 +54,10 @@ class BytePairs:
         self.tokens = {rank: token for token, rank in ranks.items()}
         self.automaton = ahocorasick.Automaton()  # takes text, so bytes go in as Latin-1
         for token, rank in ranks.items():
-            self.automaton.add_word(token.decode("latin-1"), rank)
+            self.automaton.add_word(token.decode("latin-1"), (len(token) - 1, rank))
+        self.length = [len(self.tokens.get(rank, b"")) for rank in range(max(self.tokens) + 1)]
         self.automaton.make_automaton()
-        self.compatible = lru_cache(500_000)(self._compatible)
+        self.compatible = Compatible(self)
         self.shorter = lru_cache(100_000)(self._shorter)
 
     def merge(self, text: bytes) -> list[int]:
@@ -56,9 +72,6 @@ class BytePairs:
             parts[i : i + 2] = [parts[i] + parts[i + 1]]
         return [self.ranks[part] for part in parts]
 
-    def _compatible(self, left: int, right: int) -> bool:
-        return self.merge(self.tokens[left] + self.tokens[right]) == [left, right]
-
     def _shorter(self, token: int) -> int | None:
         """The longest other token that ``token`` begins with."""
         text = self.tokens[token]
@@ -68,25 +81,24 @@ class BytePairs:
         """The ids of one piece, in time linear in its length."""
         if piece in self.ranks:
             return [self.ranks[piece]]
-        longest = [0] * len(piece)
-        for end, token in self.automaton.iter(piece.decode("latin-1")):
-            longest[end + 1 - len(self.tokens[token])] = token  # a later end is a longer match
+        size, length, compatible = len(piece), self.length, self.compatible
+        longest = [0] * size
+        for end, (before, token) in self.automaton.iter(piece.decode("latin-1")):
+            longest[end - before] = token  # a later end is a longer match
         ids: list[int] = []
-        dead = bytearray(len(piece) + 1)  # places from which no valid sequence was found
+        dead = bytearray(size + 1)  # places from which no valid sequence was found
         at, token = 0, longest[0]
-        while at < len(piece):
-            while token is not None and (
-                dead[at + len(self.tokens[token])] or (ids and not self.compatible(ids[-1], token))
-            ):
+        while at < size:
+            while token is not None and (dead[at + length[token]] or (ids and not compatible[ids[-1] << 32 | token])):
                 token = self.shorter(token)
             if token is None:
                 dead[at] = 1
                 token = ids.pop()
-                at -= len(self.tokens[token])
+                at -= length[token]
             else:
                 ids.append(token)
-                at += len(self.tokens[token])
-                token = longest[at] if at < len(piece) else None
+                at += length[token]
+                token = longest[at] if at < size else None
         return ids
 
     def encoder(self) -> WordEncoder:
@@ -97,9 +109,9 @@ class BytePairs:
 
 
 @lru_cache(1)
-def shared_encoder(ranks: bytes) -> WordEncoder:
-    """The encoder of this process, which keeps the words it has met from one task to the next."""
-    return BytePairs(read_ranks(ranks)).encoder()
+def shared_pairs(ranks: bytes) -> BytePairs:
+    """The vocabulary of this process; which tokens go together stays known from one task to the next."""
+    return BytePairs(read_ranks(ranks))
 
 
 def encode(text: Column, ranks: bytes) -> Column:
@@ -107,7 +119,7 @@ def encode(text: Column, ranks: bytes) -> Column:
 
     @F.arrow_udf("array<int>")
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        encoder = shared_encoder(ranks)
+        encoder = shared_pairs(ranks).encoder()  # the words it meets are forgotten with the task
         for texts in batches:
             ids = [encoder.ids(t.as_py() or "") for t in texts]
             ends = np.cumsum([0] + [len(i) // 4 for i in ids], dtype=np.int32)
@@ -121,7 +133,7 @@ def decode(ids: Column, ranks: bytes) -> Column:
 
     @F.arrow_udf("binary")
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        tokens = {rank: token for token, rank in read_ranks(ranks).items()}
+        tokens = shared_pairs(ranks).tokens
         for rows in batches:
             yield pa.array([None if not r.is_valid else b"".join(map(tokens.get, r.values.to_numpy().tolist())) for r in rows], pa.binary())
 
