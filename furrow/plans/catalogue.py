@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,7 +12,7 @@ from furrow.operators.ranking import top_k_per_group
 from furrow.plans import listings
 from furrow.plans.courses import CLEAN_COLUMNS, clean_courses
 from furrow.sources.catalogue import LISTING_FIELDS, parse_lines
-from furrow.sources.sinks import new_run_folder, write_table
+from furrow.sources.sinks import new_run_folder, write_table, written
 from furrow.sources.tables import read_table
 
 
@@ -70,17 +72,15 @@ def course_csv_ingest_job(spark: SparkSession, root: str) -> DataFrame:
 REFRESHED = ["num_subscribers", "num_reviews", "price", "is_paid"]
 
 
-def current_catalogue(raw: DataFrame, valid_snapshots: DataFrame) -> DataFrame:
-    """One row per course: its best-known listing with the figures of its latest valid re-scrape.
-
-    Of a course's ``raw`` listings the one with the most subscribers counts,
-    then the first by the other cleaned columns.  A re-scrape's figures replace
-    the listing's where they are known.  Both choices depend on the rows alone,
-    so repeated, late or reordered input gives the same catalogue.
-    """
+def best_listings(raw: DataFrame) -> DataFrame:
+    """One cleaned listing per course: the one with the most subscribers, then the first by the other columns."""
     others = [F.col(c).asc_nulls_first() for c in CLEAN_COLUMNS if c not in ("course_id", "num_subscribers")]
     order = [F.col("num_subscribers").desc_nulls_last(), *others]
-    courses = top_k_per_group(clean_courses(raw), ["course_id"], order, 1, "_rank").drop("_rank")
+    return top_k_per_group(clean_courses(raw), ["course_id"], order, 1, "_rank").drop("_rank")
+
+
+def refreshed(courses: DataFrame, valid_snapshots: DataFrame) -> DataFrame:
+    """``courses`` with the figures of each one's latest valid re-scrape where they are known."""
     seen = latest_per_key(
         valid_snapshots.select("course_id", "scraped_at", "received_at", *listings.FIGURES),
         ["course_id"],
@@ -93,6 +93,15 @@ def current_catalogue(raw: DataFrame, valid_snapshots: DataFrame) -> DataFrame:
     )
 
 
+def current_catalogue(raw: DataFrame, valid_snapshots: DataFrame) -> DataFrame:
+    """One row per course: its best-known listing with the figures of its latest valid re-scrape.
+
+    Both choices depend on the rows alone, so repeated, late or reordered
+    input gives the same catalogue.
+    """
+    return refreshed(best_listings(raw), valid_snapshots)
+
+
 def course_catalogue_build_job(spark: SparkSession, root: str) -> DataFrame:
     """Build and store the current catalogue from listings, export files and re-scrapes.
 
@@ -107,3 +116,40 @@ def course_catalogue_build_job(spark: SparkSession, root: str) -> DataFrame:
     write_table(rejected_snapshots, f"{folder}/rejected_snapshots")
     write_table(table, f"{folder}/catalogue")
     return spark.read.schema(table.schema).parquet(f"{folder}/catalogue")
+
+
+UNLISTED = ("retired", "draft")  # states in which a course is not on offer
+MID_YEAR = "2017-07-01T00:00:00Z"
+
+
+def version_changes(old: DataFrame, new: DataFrame, ignored: Sequence[str] = ("as_of",)) -> DataFrame:
+    """``course_id, change, changed_columns`` for each course on offer that differs between two catalogue versions.
+
+    ``change`` is ``added``, ``removed`` or ``changed``; the last names the
+    columns that differ, apart from ``ignored`` ones.  NULLs are equal to each other.
+    """
+    compared = [c for c in new.columns if c not in ("course_id", *ignored)]
+
+    def offered(version: DataFrame, name: str) -> DataFrame:
+        shown = version.where(F.col("status").isNull() | ~F.col("status").isin(*UNLISTED))
+        return shown.select("course_id", F.struct(*compared).alias(name))
+
+    both = offered(old, "old").join(offered(new, "new"), "course_id", "full")
+    differing = F.filter(
+        F.array(*[F.when(~F.col(f"old.{c}").eqNullSafe(F.col(f"new.{c}")), F.lit(c)) for c in compared]), lambda c: c.isNotNull()
+    )
+    change = F.when(F.col("old").isNull(), "added").when(F.col("new").isNull(), "removed").when(F.size(differing) > 0, "changed")
+    found = both.select("course_id", change.alias("change"), F.when(change == "changed", F.array_join(differing, ",")).alias("changed_columns"))
+    return found.where("change IS NOT NULL")
+
+
+def catalogue_version_changes_job(spark: SparkSession, root: str) -> DataFrame:
+    """Store the catalogue as known at mid-year and as known now, and compare the stored versions."""
+    exported, _ = parse_lines(read_table(spark, root, "catalogue_lines"))
+    exported = exported.where(F.col("course_id").isNotNull()).select(*LISTING_FIELDS)
+    courses = written(spark, best_listings(read_table(spark, root, "course_listings").unionByName(exported)), "best_listings")
+    valid = written(spark, listings.validate(listings.snapshots(spark, root), listings.listed_ids(spark, root))[0], "valid_snapshots")
+    before = F.col("received_at") < F.lit(MID_YEAR).cast("timestamp")
+    old = written(spark, refreshed(courses, valid.where(before)), "catalogue_mid_year")
+    new = written(spark, refreshed(courses, valid), "catalogue_now")
+    return version_changes(old, new)

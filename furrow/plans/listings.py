@@ -9,11 +9,13 @@ collapse in aggregates.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from furrow.functions.text import trim_spaces
-from furrow.functions.time import utc_date
+from furrow.functions.time import utc_date, utc_wall_clock
 from furrow.operators.latest import latest_per_key, previous_in_series
 from furrow.operators.quality import quarantine
 from furrow.sources.sinks import new_run_folder, write_table, written
@@ -367,3 +369,61 @@ FROM gains LEFT JOIN subjects USING (course_id) WHERE gain > 0 GROUP BY ALL
 def listing_revenue_by_month_job(spark: SparkSession, root: str) -> DataFrame:
     valid, _ = validate(snapshots(spark, root), listed_ids(spark, root))
     return revenue_by_month(valid, read_table(spark, root, "course_listings"))
+
+
+# The figures as they stood when each month of 2017 ended.
+MONTH_ENDS = [*(f"2017-{month:02}-01" for month in range(2, 13)), "2018-01-01"]
+
+
+def figure_history(valid: DataFrame) -> DataFrame:
+    """Every state of each listing's figures, with the time from ``scraped_at`` up to ``valid_to`` for which it holds.
+
+    ``valid`` snapshots break no rule.  Of one scrape the latest arrival
+    counts.  The last state has no end.  Arrival order and repeated rows change nothing.
+    """
+    kept = latest_per_key(valid.select("course_id", "scraped_at", "received_at", *FIGURES), ["course_id", "scraped_at"], ["received_at"])
+    # The next scrape is the previous one in reversed time.
+    backward = kept.withColumn("_back", -F.unix_micros("scraped_at"))
+    day = -F.unix_date(utc_date("scraped_at"))
+    return previous_in_series(backward, ["course_id"], "_back", "scraped_at", day, "valid_to").select("course_id", "scraped_at", "valid_to", *FIGURES)
+
+
+def figures_as_of(history: DataFrame, dates: Sequence[str]) -> DataFrame:
+    """The figures of every listing as they stood just before each of ``dates`` began, in UTC.
+
+    One pass over the history: each state is handed to the dates that it holds for.
+    """
+    start, end = utc_wall_clock("scraped_at"), utc_wall_clock("valid_to")
+    held = F.filter(
+        F.array(*[F.lit(d).cast("date") for d in dates]),
+        lambda d: (start < d.cast("timestamp_ntz")) & (end.isNull() | (end >= d.cast("timestamp_ntz"))),
+    )
+    return history.select(F.explode(held).alias("as_of_date"), "course_id", "scraped_at", *FIGURES)
+
+
+LISTING_FIGURES_AS_OF_SQL = """
+WITH kept AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY course_id, scraped_at ORDER BY received_at DESC,
+             num_subscribers DESC NULLS LAST, num_reviews DESC NULLS LAST, price DESC NULLS LAST,
+             is_paid DESC NULLS LAST, status DESC NULLS LAST) AS r
+    FROM listing_snapshots
+    WHERE scraped_at IS NOT NULL AND coalesce(num_subscribers, 0) >= 0 AND coalesce(num_reviews, 0) >= 0
+      AND received_at >= scraped_at AND course_id IN (SELECT course_id FROM course_listings)
+  ) WHERE r = 1
+), dates AS (
+  SELECT CAST(unnest(generate_series(DATE '2017-02-01', DATE '2018-01-01', INTERVAL 1 MONTH)) AS DATE) AS as_of_date
+)
+SELECT as_of_date, course_id, scraped_at, num_subscribers, num_reviews, price, is_paid, status
+FROM (
+  SELECT dates.as_of_date, kept.* EXCLUDE (r),
+         row_number() OVER (PARTITION BY as_of_date, course_id ORDER BY scraped_at DESC) AS latest
+  FROM dates JOIN kept ON scraped_at < as_of_date
+) WHERE latest = 1
+"""
+
+
+def listing_figures_as_of_job(spark: SparkSession, root: str) -> DataFrame:
+    """Store the history of all listings' figures, and read from it how they stood at each month's end."""
+    valid, _ = validate(snapshots(spark, root), listed_ids(spark, root))
+    return figures_as_of(written(spark, figure_history(valid), "listing_figure_history"), MONTH_ENDS)
