@@ -3,10 +3,9 @@
 from furrow.functions.format import value_text
 from furrow.functions.numeric import product_double, round_half_up
 from furrow.functions.text import trim_spaces
-from furrow.functions.time import UTC_Z_PATTERN, parse_utc_z, utc_text, utc_month, utc_year
+from furrow.functions.time import parse_utc_z, utc_text, utc_month, utc_year
 
 __all__ = [
-    "UTC_Z_PATTERN",
     "parse_utc_z",
     "product_double",
     "round_half_up",

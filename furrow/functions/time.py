@@ -6,7 +6,6 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Publication times are written as 2016-05-01T10:00:00Z: a UTC time with a literal Z.
-UTC_Z_PATTERN = "yyyy-MM-dd'T'HH:mm:ss'Z'"
 _UTC_Z_SHAPE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}Z$"
 
 

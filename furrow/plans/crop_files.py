@@ -10,13 +10,18 @@ from furrow.sources.sinks import written
 from furrow.sources.tables import CROP_RECORD_SCHEMA
 
 
-def crops_from_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Cleaned records from comma-separated files, each with a header line.
+def raw_crops_from_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Raw records from comma-separated files, each with a header line.
 
     Columns bind by position, an empty or unreadable number is NULL, and quotes
-    inside a quoted name are doubled.  Every crop analysis takes the result.
+    inside a quoted name are doubled.
     """
-    return clean_crops(read_csv(spark, path, CROP_RECORD_SCHEMA, escape='"'))
+    return read_csv(spark, path, CROP_RECORD_SCHEMA, escape='"')
+
+
+def crops_from_csv(spark: SparkSession, path: str) -> DataFrame:
+    """The same records cleaned, as every crop analysis takes them."""
+    return clean_crops(raw_crops_from_csv(spark, path))
 
 
 def load_crop_files(spark: SparkSession, path: str) -> DataFrame:

@@ -86,9 +86,11 @@ def crop_records_clean_job(spark: SparkSession, root: str) -> DataFrame:
     """Clean the raw records and store them as a table partitioned by year.
 
     Returns the stored table.  Year filters on it (a drill-down, the peaks of
-    one year) read only that year's folder.
+    one year) read only that year's folder.  Rows are first gathered by year, so
+    that a year goes to few files; Spark splits a year that is too large for one task.
     """
-    return written(spark, cleaned_crops(spark, root), "crop_records_clean", partition_by=["crop_year"])
+    by_year = cleaned_crops(spark, root).hint("rebalance", "crop_year")
+    return written(spark, by_year, "crop_records_clean", partition_by=["crop_year"])
 
 
 # --------------------------------------------------------------------------- lists, counts, quality
@@ -368,10 +370,9 @@ CROP_TOP_CROPS_PER_SEASON_SQL = _with_crops(
   SELECT season, crop, CAST(round(CAST(CAST(sum(production) AS VARCHAR) AS DECIMAL(38, 18)), 2) AS DOUBLE) AS total
   FROM known GROUP BY season, crop
 )
-(SELECT * FROM totals WHERE season = 'Whole Year' ORDER BY total DESC, crop LIMIT 3)
-UNION ALL (SELECT * FROM totals WHERE season = 'Winter' ORDER BY total DESC, crop LIMIT 3)
-UNION ALL (SELECT * FROM totals WHERE season = 'Kharif' ORDER BY total DESC, crop LIMIT 3)
-UNION ALL (SELECT * FROM totals WHERE season = 'Summer' ORDER BY total DESC, crop LIMIT 3)
+SELECT season, crop, total FROM (
+  SELECT *, row_number() OVER (PARTITION BY season ORDER BY total DESC, crop) AS place FROM totals
+) WHERE place <= 3 AND season IN ('Whole Year', 'Winter', 'Kharif', 'Summer')
 ORDER BY season ASC, total DESC, crop ASC"""
 )
 

@@ -57,6 +57,8 @@ def test_catalogue_stream_equals_batch_after_restart(spark):
     want, want_rej = parse_lines(lines)
     assert rows(got) == rows(want)
     assert rows(cat_stream.catalogue_outcomes(spark, out)[1]) == rows(want_rej)
+    cat_stream.add_lines(out)(lines, 99)  # the same lines delivered again
+    assert [t.count() for t in cat_stream.catalogue_outcomes(spark, out)] == [want.count(), want_rej.count()]
 
 
 def test_crop_stream_totals_equal_batch_after_restart(spark):
