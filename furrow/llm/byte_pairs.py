@@ -114,16 +114,26 @@ def shared_pairs(ranks: bytes) -> BytePairs:
     return BytePairs(read_ranks(ranks))
 
 
+def encoded(texts: pa.Array, encoder: WordEncoder) -> pa.ListArray:
+    """The ids of each text; a NULL text has none."""
+    ids = [encoder.ids(t.as_py() or "") for t in texts]
+    ends = np.cumsum([0] + [len(i) // 4 for i in ids], dtype=np.int32)
+    return pa.ListArray.from_arrays(pa.array(ends), pa.array(np.frombuffer(b"".join(ids), np.int32)))
+
+
+def decoded(ids: pa.ListArray, tokens: dict[int, bytes]) -> pa.Array:
+    """The bytes that each list of ids stands for; NULL for NULL."""
+    return pa.array([b"".join(map(tokens.get, r.values.to_numpy().tolist())) if r.is_valid else None for r in ids], pa.binary())
+
+
 def encode(text: Column, ranks: bytes) -> Column:
-    """The ids of each whole text under a rank file's content; a NULL text is encoded like an empty one, to no ids."""
+    """The ids of each whole text under a rank file's content; a NULL text has none."""
 
     @F.arrow_udf("array<int>")
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encoder = shared_pairs(ranks).encoder()  # the words it meets are forgotten with the task
         for texts in batches:
-            ids = [encoder.ids(t.as_py() or "") for t in texts]
-            ends = np.cumsum([0] + [len(i) // 4 for i in ids], dtype=np.int32)
-            yield pa.ListArray.from_arrays(pa.array(ends), pa.array(np.frombuffer(b"".join(ids), np.int32)))
+            yield encoded(texts, encoder)
 
     return run.asNondeterministic()(text)
 
@@ -133,17 +143,30 @@ def decode(ids: Column, ranks: bytes) -> Column:
 
     @F.arrow_udf("binary")
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        tokens = shared_pairs(ranks).tokens
+        tokens = {rank: token for token, rank in read_ranks(ranks).items()}
         for rows in batches:
-            yield pa.array([None if not r.is_valid else b"".join(map(tokens.get, r.values.to_numpy().tolist())) for r in rows], pa.binary())
+            yield decoded(rows, tokens)
 
     return run.asNondeterministic()(ids)
 
 
+def encode_and_decode(text: Column, ranks: bytes) -> Column:
+    """``ids`` of each whole text and the bytes ``decoded`` from them, in one Python step and so in one worker."""
+
+    @F.arrow_udf("ids array<int>, decoded binary")
+    def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        pairs = shared_pairs(ranks)
+        encoder = pairs.encoder()
+        for texts in batches:
+            ids = encoded(texts, encoder)
+            yield pa.StructArray.from_arrays([ids, decoded(ids, pairs.tokens)], ["ids", "decoded"])
+
+    return run.asNondeterministic()(text)
+
+
 def encoded_documents(docs: DataFrame, ranks: bytes) -> DataFrame:
     """Digests of each document's ids and of the bytes that they decode to."""
-    ids = docs.select("doc_id", encode(F.col("text"), ranks).alias("ids"))
-    both = ids.select("doc_id", "ids", decode(F.col("ids"), ranks).alias("decoded"))
+    both = docs.select("doc_id", encode_and_decode(F.col("text"), ranks).alias("both")).select("doc_id", "both.*")
     return both.select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),

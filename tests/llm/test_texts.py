@@ -168,6 +168,13 @@ def test_byte_pairs_equal_the_merges_and_decode(docs):
         assert row.decoded_sha256 == hashlib.sha256(text[row.doc_id].encode()).hexdigest()
 
 
+def test_stored_ids_decode_to_the_texts(docs):
+    ranks = vocabulary("byte_bpe_multi_50k.tiktoken", "rb")
+    ids = docs.select("text", byte_pairs.encode(F.col("text"), ranks).alias("ids"))
+    back = ids.select("text", byte_pairs.decode(F.col("ids"), ranks).alias("back"))
+    assert all(bytes(r.back).decode() == (r.text or "") for r in back.collect())
+
+
 def test_length_histogram_answers_every_limit(spark):
     lengths = [0, 1, 1, 5, 5, 5, 1500, 4000, None]
     rows = token_counts.length_histogram(spark.createDataFrame([(n,) for n in lengths], "n_tokens long")).collect()
