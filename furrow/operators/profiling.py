@@ -5,20 +5,16 @@ Two passes over the data, both map-side combined:
 1. one global ``agg`` computes the row count and, per column, the non-NULL
    count, minimum and maximum in the column's own type;
 2. one ``unpivot`` turns every non-NULL cell into (column, value text) and a
-   ``groupBy`` counts each value; a second, much smaller aggregate over those
-   counts gives the number of distinct values and the commonest one.
-
-The commonest value is the smallest text among the values with the column's
-highest count; only those candidates are rewritten into their final text,
-so the text rewriting runs on a few rows per column rather than on every
-distinct value.
+   ``groupBy`` counts each value; smaller aggregates over those counts give
+   the number of distinct values and the commonest one, which is the smallest
+   text among the values with the column's highest count.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -51,6 +47,16 @@ def _group_text(name: str, dtype: T.DataType):
     return c.cast("string")
 
 
+def _final_text(types: dict[str, T.DataType]) -> Column:
+    """The grouping value as it is reported; only floating-point text differs."""
+    text = F.col("_value")
+    for dtype in (T.DoubleType(), T.FloatType()):
+        names = [name for name, t in types.items() if t == dtype]
+        if names:
+            text = F.when(F.col("column_name").isin(names), value_text(F.col("_value").cast(dtype), dtype)).otherwise(text)
+    return text
+
+
 def profile(df: DataFrame, cols: Sequence[str] | None = None) -> DataFrame:
     """One row per column of ``df`` (or of ``cols``), in column order.
 
@@ -95,24 +101,12 @@ def profile(df: DataFrame, cols: Sequence[str] | None = None) -> DataFrame:
         .groupBy("column_name", "_value")
         .agg(F.count(F.lit(1)).alias("_count"))
     )
-    per_value = value_counts.groupBy("column_name").agg(
-        F.count(F.lit(1)).alias("n_distinct"), F.max("_count").alias("_max")
-    )
-    # Only values with the column's highest count can be its commonest value, so only
-    # they are rewritten into their final text, where floating-point text differs.
-    candidates = value_counts.join(per_value.select("column_name", "_max"), "column_name").where(
-        F.col("_count") == F.col("_max")
+    # First the values of each count, then the highest count: the table is read once for both.
+    by_count = value_counts.groupBy("column_name", "_count").agg(
+        F.count(F.lit(1)).alias("_values"), F.min(_final_text({c: types[c] for c in cols})).alias("_first")
     )
-    floating = [c for c in cols if isinstance(types[c], (T.DoubleType, T.FloatType))]
-    final_text = F.col("_value")
-    for c in floating:
-        final_text = F.when(
-            F.col("column_name") == c, value_text(F.col("_value").cast(types[c]), types[c])
-        ).otherwise(final_text)
-    tops = (
-        candidates.groupBy("column_name")
-        .agg(F.min(final_text).alias("top_value"), F.max("_count").alias("top_count"))
-        .join(per_value.select("column_name", "n_distinct"), "column_name")
+    tops = by_count.groupBy("column_name").agg(
+        F.sum("_values").alias("n_distinct"), F.max("_count").alias("top_count"), F.max_by("_first", "_count").alias("top_value")
     )
     return (
         per_column.join(tops, "column_name", "left")

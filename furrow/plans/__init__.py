@@ -9,10 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 def jobs() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
     """Every batch job by name: a function of (session, folder of tables)."""
-    from furrow.plans import catalogue, courses, crop_completeness, crop_files, crop_mixes, crop_trends, crops, learning, listings, reports, title_words
+    from furrow.plans import catalogue, courses, crop_completeness, crop_files, crop_mixes, crop_sequences, crop_trends, crops, learning, listings, reports, title_words
 
     table: dict[str, Callable[[SparkSession, str], DataFrame]] = {}
-    for module in (courses, title_words, crops, crop_completeness, crop_files, crop_mixes, crop_trends, listings, catalogue, learning):
+    for module in (courses, title_words, crops, crop_completeness, crop_files, crop_mixes, crop_sequences, crop_trends, listings, catalogue, learning):
         for name in dir(module):
             if name.endswith("_job"):
                 table[name.removesuffix("_job")] = getattr(module, name)

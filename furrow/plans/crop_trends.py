@@ -1,4 +1,4 @@
-"""How crops develop over the years: growth rates, lasting changes of level, and forecasts."""
+"""How crops develop over the years: growth rates, lasting changes of level, and forecasts of production and area."""
 
 from __future__ import annotations
 
@@ -10,7 +10,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from furrow.operators.balancing import balanced
 from furrow.plans.crops import CROPS_CLEANED_SQL, cleaned_crops, known
+from furrow.sources.sinks import written
 
 LAST_FULL_YEAR = 2014  # later records are incomplete
 LEAST_LEVEL = 3  # years
@@ -156,3 +158,38 @@ FROM means LEFT JOIN totals USING (state_name, crop, crop_year)
 
 def crop_production_forecast_job(spark: SparkSession, root: str) -> DataFrame:
     return production_forecast(cleaned_crops(spark, root))
+
+
+COMING_YEAR = 2015
+
+
+def usual_area(crops: DataFrame, year: int, *keys: str) -> DataFrame:
+    """The sown area to expect in ``year`` for each value of ``keys``: a fading mean over the logarithms of earlier years."""
+    earlier = crops.where((F.col("area") > 0) & (F.col("crop_year") < year))
+    sown = earlier.groupBy(*keys, "crop_year").agg(F.log(F.sum("area")).alias("x"))
+    weight = F.pow(F.lit(FADING), year - F.col("crop_year"))
+    return sown.groupBy(*keys).agg(F.exp(F.sum(weight * F.col("x")) / F.sum(weight)).alias("total"))
+
+
+def balanced_areas(spark: SparkSession, crops: DataFrame, year: int = COMING_YEAR) -> DataFrame:
+    """Each state's expected area of each crop in ``year``, alone and in balance with whole states and whole crops.
+
+    A state's single crops vary so much from year to year that their forecasts add up
+    to too little, while forecasts for a whole state or a whole crop are steadier.  ``balanced_area``
+    adds up to those, which in turn add up to the forecast for all land: use it for totals.
+    For one crop in one state, ``expected_area``, its own forecast, is slightly closer.
+    """
+    cells = usual_area(crops, year, "state_name", "crop").withColumnRenamed("total", "expected_area")
+    land = usual_area(crops, year).first()
+
+    def shared_out(key: str) -> DataFrame:
+        totals = written(spark, usual_area(crops, year, key), "usual_areas")
+        whole = totals.agg(F.sum("total")).first()[0]
+        return totals.withColumn("total", F.col("total") * ((land.total / whole) if whole else 1.0))
+
+    found = balanced(spark, cells, "expected_area", shared_out("state_name"), shared_out("crop"))
+    return found.select("state_name", "crop", F.lit(year).alias("crop_year"), "expected_area", F.col("balanced").alias("balanced_area"))
+
+
+def crop_balanced_areas_job(spark: SparkSession, root: str) -> DataFrame:
+    return balanced_areas(spark, cleaned_crops(spark, root))

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import uuid
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
@@ -30,13 +32,33 @@ def start(writer: DataStreamWriter, checkpoint: str, trigger_once: bool, name: s
     return writer.start()
 
 
-def append_batch(path: str):
-    """A ``foreachBatch`` function appending each micro-batch, tagged with its id, to ``path``.
+def stored_versions(spark: SparkSession, path: str) -> list[str]:
+    """The completely written versions of the table at ``path``, oldest first."""
+    pattern = spark._jvm.org.apache.hadoop.fs.Path(f"{path}/version-*/_SUCCESS")
+    found = pattern.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(pattern)
+    return sorted(status.getPath().getParent().toString() for status in found or [])
+
+
+def replace_table(path: str) -> Callable[[DataFrame, int], None]:
+    """A ``foreachBatch`` function for complete output: each micro-batch stores the table's next version.
 
-    A batch replayed after a failure carries the same id and the same rows,
-    so readers resolve replays by batch id.
+    A batch repeated after a failure stores the same rows again under the same
+    number, so either copy is right.  Of the versions that this run wrote, the
+    last two stay: the current one, and the one that a reader may have open.
     """
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.withColumn("batch_id", F.lit(batch_id).cast("bigint")).write.mode("append").parquet(path)
+    made: list[str] = []
+
+    def write(table: DataFrame, batch_id: int) -> None:
+        made.append(f"{path}/version-{batch_id:012d}-{uuid.uuid4().hex[:12]}")
+        table.write.parquet(made[-1])
+        if len(made) > 2:
+            spark = table.sparkSession
+            old = spark._jvm.org.apache.hadoop.fs.Path(made.pop(0))
+            old.getFileSystem(spark._jsc.hadoopConfiguration()).delete(old, True)
 
     return write
+
+
+def current_table(spark: SparkSession, path: str) -> DataFrame:
+    """The latest version of a table kept by :func:`replace_table`."""
+    return spark.read.parquet(stored_versions(spark, path)[-1])

@@ -1,10 +1,9 @@
 """Running production totals per state and crop while records stream in.
 
 A streaming aggregation keeps one running (total, rows) per key in the state
-store, checkpointed with the query's progress.  In update mode each
-micro-batch emits the keys it changed; they are appended with the batch id,
-and the current totals are, per key, the row of the latest batch.  A replayed
-batch re-emits the same rows under the same id, so nothing is counted twice.
+store, checkpointed with the query's progress.  Each micro-batch replaces the
+stored totals, one row per state and crop, by their next version.  A repeated
+batch stores the same totals again, so nothing is counted twice.
 """
 
 from __future__ import annotations
@@ -15,7 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from furrow.plans.crops import clean_crops
 from furrow.sources.tables import CROP_RECORD_SCHEMA
-from furrow.streaming.common import append_batch, read_stream, start
+from furrow.streaming.common import current_table, read_stream, replace_table, start
 
 
 def running_totals(records: DataFrame) -> DataFrame:
@@ -34,19 +33,12 @@ def start_crop_totals(
     trigger_once: bool = True,
 ) -> StreamingQuery:
     records = read_stream(spark, landing, CROP_RECORD_SCHEMA, max_files_per_trigger)
-    writer = running_totals(records).writeStream.outputMode("update").foreachBatch(append_batch(output))
+    writer = running_totals(records).writeStream.outputMode("complete").foreachBatch(replace_table(output))
     return start(writer, checkpoint, trigger_once, "crop_records_totals")
 
 
-def current_totals(spark: SparkSession, output: str) -> DataFrame:
-    """Per (state, crop), the totals of the latest micro-batch that changed it."""
-    updates = spark.read.parquet(output)
-    latest = F.max_by(F.struct("total", "n_rows"), "batch_id").alias("_t")
-    return updates.groupBy("state_name", "crop").agg(latest).select("state_name", "crop", "_t.total", "_t.n_rows")
-
-
 def crop_totals(
     spark: SparkSession, landing: str, output: str, checkpoint: str, max_files_per_trigger: int | None = None
 ) -> DataFrame:
     start_crop_totals(spark, landing, output, checkpoint, max_files_per_trigger).awaitTermination()
-    return current_totals(spark, output)
+    return current_table(spark, output)

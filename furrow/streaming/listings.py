@@ -3,7 +3,9 @@
 * current figures: a streaming aggregation keeps, per listed course, the
   greatest (scraped_at, received_at, figures) seen so far - a late row with an
   older scrape never replaces newer figures, and re-delivered rows change
-  nothing.  Changed courses are appended per micro-batch with the batch id.
+  nothing.  Each micro-batch stores the next version of the table of current
+  figures, which has one row per course and so grows with the catalogue, not
+  with the stream.
 * daily scrapes: each micro-batch appends its distinct snapshots to their days'
   folders, and the read counts each day's distinct snapshots.
 """
@@ -19,7 +21,7 @@ from pyspark.sql.streaming import StreamingQuery
 from furrow.functions.time import utc_date
 from furrow.plans.listings import FIGURES, daily_scrapes
 from furrow.sources.tables import LISTING_SNAPSHOT_SCHEMA
-from furrow.streaming.common import append_batch, read_stream, start
+from furrow.streaming.common import current_table, read_stream, replace_table, start
 
 
 def start_latest_figures(
@@ -39,25 +41,18 @@ def start_latest_figures(
     snaps = read_stream(spark, landing, LISTING_SNAPSHOT_SCHEMA, max_files_per_trigger)
     usable = snaps.where(F.col("scraped_at").isNotNull()).join(listed_ids, "course_id", "left_semi")
     best = F.max(F.struct("scraped_at", "received_at", *FIGURES)).alias("best")
-    writer = usable.groupBy("course_id").agg(best).writeStream.outputMode("update").foreachBatch(
-        append_batch(output)
-    )
+    figures = [F.col(f"best.{c}").alias(c) for c in FIGURES]
+    current = usable.groupBy("course_id").agg(best).select("course_id", *figures, F.col("best.scraped_at").alias("as_of"))
+    writer = current.writeStream.outputMode("complete").foreachBatch(replace_table(output))
     return start(writer, checkpoint, trigger_once, "listing_latest_figures")
 
 
-def latest_figures(spark: SparkSession, output: str) -> DataFrame:
-    """The current-figures table: per course, the greatest state emitted so far."""
-    updates = spark.read.parquet(output)
-    merged = updates.groupBy("course_id").agg(F.max("best").alias("best"))
-    return merged.select("course_id", *[F.col(f"best.{c}").alias(c) for c in FIGURES], F.col("best.scraped_at").alias("as_of"))
-
-
 def latest_figures_job(
     spark: SparkSession, landing: str, listed_ids: DataFrame, output: str, checkpoint: str,
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
     start_latest_figures(spark, landing, listed_ids, output, checkpoint, max_files_per_trigger).awaitTermination()
-    return latest_figures(spark, output)
+    return current_table(spark, output)
 
 
 def start_daily_scrapes(

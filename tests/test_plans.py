@@ -29,6 +29,11 @@ def test_season_ranking_scans_once(spark):
     assert text.count("FileScan") == 1
 
 
+def test_profiles_read_their_table_twice(spark):
+    for job in (courses.course_profile_job, crops.crop_profile_job):
+        assert plan(job(spark, ROOT)).count("FileScan") == 2
+
+
 def test_filters_and_columns_reach_the_scan(spark):
     text = plan(crops.crop_drill_down_job(spark, ROOT))
     assert "PushedFilters: [IsNotNull(crop_year), EqualTo(crop_year,2015)" in text

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import tempfile
 import time
+from pathlib import Path
 
 from pyspark.sql import Window
 from pyspark.sql import functions as F
@@ -12,6 +13,7 @@ from furrow.plans import crops, listings
 from furrow.sources.catalogue import parse_lines
 from furrow.sources.tables import read_table
 from furrow.streaming import catalogue as cat_stream
+from furrow.streaming import common
 from furrow.streaming import crops as crop_stream
 from furrow.streaming import listings as listing_stream
 from tests.compare import normalise
@@ -82,6 +84,19 @@ def test_latest_figures_stream_equals_upsert(spark):
     assert rows(got) == rows(listings.current_figures(snaps, ids))
 
 
+def test_a_replaced_table_keeps_its_last_versions(spark):
+    """A repeated batch and a version that was never finished change nothing; another run's versions stay."""
+    out, _ = work()
+    replace = common.replace_table(out)
+    for batch in (0, 1, 2, 2, 3):
+        replace(spark.range(batch + 1), batch)
+    assert len(common.stored_versions(spark, out)) == 2
+    Path(f"{out}/version-{9:012d}-unfinished").mkdir()
+    assert common.current_table(spark, out).count() == 4
+    common.replace_table(out)(spark.range(7), 4)
+    assert len(common.stored_versions(spark, out)) == 3 and common.current_table(spark, out).count() == 7
+
+
 def test_daily_scrapes_stream_equals_batch(spark):
     snaps = read_table(spark, ROOT, "listing_snapshots")
     landing = land(snaps, 5, order="received_at")
