@@ -3,10 +3,11 @@
 * :func:`subject_classifier` learns a listing's subject from its title
   (multinomial naive Bayes over hashed word counts: one pass over the
   training rows, a model whose size does not grow with them).
-* :func:`production_regression` learns log production from crop, season,
-  state, district, year and log area (a linear model on one-hot codes).  Up
-  to 4096 codes the normal equations are summed across tasks in one pass;
-  beyond that - districts grow with the table - Spark switches to L-BFGS.
+* :func:`production_regression` learns log production from crop, season and
+  state (one-hot codes), year, log area, and how far yields in the district
+  usually lie from the crop's.  Districts grow with the table, so each one
+  adds a joined figure, not a code: the model keeps its size, and its normal
+  equations are summed across tasks in one pass.
 * :func:`district_clusters` groups districts by their mix of crops, as
   shares of sown area (k-means on one vector per district).
 
@@ -89,23 +90,36 @@ def held_out_accuracy(courses: DataFrame, predictions: DataFrame) -> DataFrame:
 
 
 REGRESSION_HOLDOUT_YEAR = 2014
-CATEGORICAL = ["crop", "season", "state_name", "district_name"]
+CATEGORICAL = ["crop", "season", "state_name"]
+DISTRICT = ["state_name", "district_name"]
+DISTRICT_DOUBT = 10.0  # records; a district's figure is drawn to 0 as if it had so many more of usual yield
+
+
+def district_effects(train: DataFrame) -> DataFrame:
+    """Per district, how far ``_log_yield`` usually lies from its crop's mean; stored, so that joins can split hot districts."""
+    parts = train.groupBy(*DISTRICT, "crop").agg(F.sum("_log_yield").alias("_sum"), F.count("_log_yield").alias("_n")).checkpoint()
+    usual = parts.groupBy("crop").agg((F.sum("_sum") / F.sum("_n")).alias("_usual"))
+    beyond = F.sum(F.col("_sum") - F.col("_n") * F.col("_usual")) / (F.sum("_n") + DISTRICT_DOUBT)
+    return parts.join(usual, "crop").groupBy(*DISTRICT).agg(beyond.alias("_district")).checkpoint()
 
 
 def production_regression(crops: DataFrame, holdout_year: int = REGRESSION_HOLDOUT_YEAR) -> DataFrame:
     """Predicted production for every record with area above 0 (repeats included).
 
-    Learns ``ln(1 + production)`` from one-hot crop, season, state and district,
-    the year and ``ln(1 + area)`` on rows with a production figure outside
-    ``holdout_year``; predictions are ``exp(.) - 1`` clipped at 0.
+    Learns ``ln(1 + production)`` from one-hot crop, season and state, the
+    district's usual distance from the crop's yield, the year and ``ln(1 + area)`` on rows with a
+    production figure outside ``holdout_year``; predictions are ``exp(.) - 1`` clipped at 0.
+    A district without such rows counts as usual.
     """
     sown = crops.where(F.col("area") > 0).withColumn("_log_area", F.log1p("area")).withColumn(
         "_year", F.col("crop_year").cast("double")
     )
-    train = sown.where(F.col("production").isNotNull() & (F.col("crop_year") != holdout_year)).withColumn(
-        "label", F.log1p(F.greatest(F.col("production"), F.lit(0.0)))
-    )
-    # one indexer for all four columns counts their values in a single pass
+    sown = sown.withColumn("label", F.log1p(F.greatest(F.col("production"), F.lit(0.0))))  # of use where production is known
+    learned = F.col("production").isNotNull() & (F.col("crop_year") != holdout_year)
+    effects = district_effects(sown.where(learned).withColumn("_log_yield", F.col("label") - F.col("_log_area")))
+    sown = sown.join(effects, DISTRICT, "left").na.fill(0.0, ["_district"])
+    train = sown.where(learned)
+    # one indexer for all three columns counts their values in a single pass
     indexers = [
         StringIndexer(
             inputCols=CATEGORICAL, outputCols=[f"_{c}_i" for c in CATEGORICAL], handleInvalid="keep"
@@ -114,9 +128,9 @@ def production_regression(crops: DataFrame, holdout_year: int = REGRESSION_HOLDO
     encoder = OneHotEncoder(
         inputCols=[f"_{c}_i" for c in CATEGORICAL], outputCols=[f"_{c}_v" for c in CATEGORICAL], handleInvalid="keep"
     )
-    assembler = VectorAssembler(inputCols=[f"_{c}_v" for c in CATEGORICAL] + ["_log_area", "_year"], outputCol="features")
+    assembler = VectorAssembler(inputCols=[f"_{c}_v" for c in CATEGORICAL] + ["_district", "_log_area", "_year"], outputCol="features")
     model = Pipeline(
-        stages=[*indexers, encoder, assembler, LinearRegression(featuresCol="features", labelCol="label", regParam=1e-4, solver="auto")]
+        stages=[*indexers, encoder, assembler, LinearRegression(featuresCol="features", labelCol="label", regParam=1e-4, solver="normal")]
     ).fit(train)
     scored = model.transform(sown)
     predicted = F.greatest(F.expm1("prediction"), F.lit(0.0))
