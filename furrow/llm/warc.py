@@ -40,7 +40,8 @@ def with_revisits(spark: SparkSession, pages: DataFrame, min_bytes: int = 0) ->
 
     ``refers_to`` is the largest page_id with an equal payload, or NULL for
     that page itself, for unique payloads and for those under ``min_bytes``.
-    NULL html is an empty payload.  Only payloads that occur twice are kept for
+    NULL html is an empty payload.  Rows that repeat a page_id stay rows of
+    their own; if they have the largest one, all of them are responses.  Only payloads that occur twice are kept for
     the lookup, in a stored table, so Spark can split a payload that a large
     share of the pages have.
     """
