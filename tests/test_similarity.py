@@ -7,7 +7,7 @@ import unicodedata
 
 import pytest
 
-from furrow.operators.similarity import near_duplicate_groups
+from furrow.operators.similarity import near_duplicate_groups, similarity_edges
 from furrow.plans.courses import cleaned_courses
 from tests.conftest import data_root
 
@@ -97,3 +97,11 @@ def test_groups_match_sql(spark, scale):
 
     root = f"{data_root()}/{scale}"
     assert_same(course_title_near_duplicates_job(spark, root), root, COURSE_TITLE_NEAR_DUPLICATES_SQL)
+
+
+def test_long_titles_move_as_numbers(spark):
+    """Made-up titles: what is shuffled for a title doesn't grow with its length."""
+    titles = [(i, " ".join(f"{'long' * 50}{j}" for j in range(9 + i))) for i in range(2)]
+    edges = similarity_edges(spark.createDataFrame(titles, "item long, text string"), "item", "text")
+    assert edges.dtypes == [("a", "bigint"), ("b", "bigint")]
+    assert {tuple(r) for r in edges.collect()} == {(0, 1)}
