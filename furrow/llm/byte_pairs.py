@@ -25,6 +25,10 @@ from pyspark.sql import functions as F
 from furrow.llm.words import WordEncoder, pieces
 from furrow.sources.tables import read_table
 
+PAIRS = 250_000  # of tokens, remembered in a worker
+WORD_BYTES = 50_000_000  # of encoded words, remembered in a task
+TEXTS = 500  # encoded at once; a batch of whole texts with all their ids would take much more memory
+
 
 def read_ranks(lines: bytes) -> dict[bytes, int]:
     """Token bytes to id, from a rank file: base64 and rank on each line."""
@@ -32,13 +36,13 @@ def read_ranks(lines: bytes) -> dict[bytes, int]:
 
 
 class Compatible(dict):
-    """Whether two tokens stay apart when their joined bytes are merged, by ``left << 32 | right``; forgets all at half a million pairs."""
+    """Whether two tokens stay apart when their joined bytes are merged, by ``left << 32 | right``; forgets all at ``PAIRS``."""
 
     def __init__(self, pairs: BytePairs):
         self.pairs = pairs
 
     def __missing__(self, key: int) -> bool:
-        if len(self) >= 500_000:
+        if len(self) >= PAIRS:
             self.clear()
         left, right = key >> 32, key & 0xFFFFFFFF
         tokens = self.pairs.tokens
@@ -104,7 +108,8 @@ class BytePairs:
     def encoder(self) -> WordEncoder:
         """Encodes whole texts, each piece of the split separately."""
         return WordEncoder(
-            lambda text: array("I", [i for piece in pieces(text) for i in self.encode_piece(piece.encode())]).tobytes()
+            lambda text: array("I", [i for piece in pieces(text) for i in self.encode_piece(piece.encode())]).tobytes(),
+            WORD_BYTES,
         )
 
 
@@ -114,6 +119,13 @@ def shared_pairs(ranks: bytes) -> BytePairs:
     return BytePairs(read_ranks(ranks))
 
 
+def portions(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    """The same texts, at most ``TEXTS`` at a time."""
+    for texts in batches:
+        for start in range(0, len(texts), TEXTS):
+            yield texts.slice(start, TEXTS)
+
+
 def encoded(texts: pa.Array, encoder: WordEncoder) -> pa.ListArray:
     """The ids of each text; a NULL text has none."""
     ids = [encoder.ids(t.as_py() or "") for t in texts]
@@ -132,7 +144,7 @@ def encode(text: Column, ranks: bytes) -> Column:
     @F.arrow_udf("array<int>")
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encoder = shared_pairs(ranks).encoder()  # the words it meets are forgotten with the task
-        for texts in batches:
+        for texts in portions(batches):
             yield encoded(texts, encoder)
 
     return run.asNondeterministic()(text)
@@ -157,7 +169,7 @@ def encode_and_decode(text: Column, ranks: bytes) -> Column:
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         pairs = shared_pairs(ranks)
         encoder = pairs.encoder()
-        for texts in batches:
+        for texts in portions(batches):
             ids = encoded(texts, encoder)
             yield pa.StructArray.from_arrays([ids, decoded(ids, pairs.tokens)], ["ids", "decoded"])
 

@@ -29,7 +29,7 @@ from furrow.sources.tables import read_table
 WINDOW = 10
 SAMPLE = 8  # every eighth suffix position is kept
 ITEM_WORDS = 500_000  # of benchmark text searched at once
-SHARD_TEXTS = 1000  # in one index
+SHARD_TEXTS = 500  # in one index, whose arrays take several times the memory of the texts
 PIECE_WORDS = 1000  # phrases of an item that stay together
 HITS = "struct<n_words:long,spans:array<struct<begin:long,end:long>>,items:array<string>>"
 # A-Z in lower case, other ASCII characters but digits and letters as spaces, the rest unchanged.

@@ -93,13 +93,14 @@ def sketches(text: Column, words: int = WORDS) -> Column:
 
     @F.arrow_udf("n_shingles long, digest binary, bands array<long>")
     def run(texts: pa.Array) -> pa.Array:
-        sets = [shingles(t.as_py() or b"", words) for t in texts]
+        sizes, digests, bands = [], [], []
+        for t in texts:  # one set at a time, because those of a whole batch take more memory than its texts
+            found = shingles(t.as_py() or b"", words)
+            sizes.append(len(found))
+            digests.append(xxhash.xxh3_128_digest(found.tobytes()) if len(found) else None)
+            bands.append(band_keys(sketch(found)) if len(found) else None)
         return pa.StructArray.from_arrays(
-            [
-                pa.array([len(s) for s in sets], pa.int64()),
-                pa.array([xxhash.xxh3_128_digest(s.tobytes()) if len(s) else None for s in sets], pa.binary()),
-                pa.array([band_keys(sketch(s)) if len(s) else None for s in sets], pa.list_(pa.int64())),
-            ],
+            [pa.array(sizes, pa.int64()), pa.array(digests, pa.binary()), pa.array(bands, pa.list_(pa.int64()))],
             names=["n_shingles", "digest", "bands"],
         )
 

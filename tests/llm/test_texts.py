@@ -9,6 +9,7 @@ import zlib
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import tiktoken
 from pyspark.sql import functions as F
@@ -273,3 +274,11 @@ def test_pipeline_stages_keep_the_columns_and_clean_documents(spark):
     items = spark.read.parquet(f"{root}/benchmark.parquet")
     assert cut.columns == docs.columns and docs.count() - cut.count() < 60
     assert decontamination.with_hits(cut, items).where("size(hits.items) > 0").count() == 0
+
+
+def test_large_batches_are_encoded_in_portions():
+    """Made-up texts: a batch of many is never encoded at once, and none is lost."""
+    texts = pa.array([None, *map(str, range(2 * byte_pairs.TEXTS))])
+    found = list(byte_pairs.portions(iter([texts, texts[:0], texts[:3]])))
+    assert max(map(len, found)) <= byte_pairs.TEXTS
+    assert pa.concat_arrays(found).to_pylist() == texts.to_pylist() + texts[:3].to_pylist()
