@@ -9,6 +9,7 @@ collapse in aggregates.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -375,17 +376,27 @@ def listing_revenue_by_month_job(spark: SparkSession, root: str) -> DataFrame:
 MONTH_ENDS = [*(f"2017-{month:02}-01" for month in range(2, 13)), "2018-01-01"]
 
 
-def figure_history(valid: DataFrame) -> DataFrame:
+# Snapshots that one task sorts at a time while the history is made.
+HISTORY_ROWS_PER_TASK = 300_000
+
+
+def figure_history(valid: DataFrame, n_rows: int | None = None) -> DataFrame:
     """Every state of each listing's figures, with the time from ``scraped_at`` up to ``valid_to`` for which it holds.
 
     ``valid`` snapshots break no rule.  Of one scrape the latest arrival
     counts.  The last state has no end.  Arrival order and repeated rows change nothing.
+    Snapshots are dealt out by listing and day before they are sorted.  ``n_rows``,
+    about how many there are, sets the number of tasks, so that a task's memory
+    does not grow with the table.
     """
-    kept = latest_per_key(valid.select("course_id", "scraped_at", "received_at", *FIGURES), ["course_id", "scraped_at"], ["received_at"])
+    rows = valid.select("course_id", "scraped_at", "received_at", *FIGURES).withColumn("_day", -F.unix_date(utc_date("scraped_at")))
+    n_tasks = max(valid.sparkSession.sparkContext.defaultParallelism, math.ceil((n_rows or 0) / HISTORY_ROWS_PER_TASK))
+    dealt = rows.repartition(n_tasks, "course_id", "_day")
+    kept = latest_per_key(dealt, ["course_id", "_day", "scraped_at"], ["received_at"])
     # The next scrape is the previous one in reversed time.
     backward = kept.withColumn("_back", -F.unix_micros("scraped_at"))
-    day = -F.unix_date(utc_date("scraped_at"))
-    return previous_in_series(backward, ["course_id"], "_back", "scraped_at", day, "valid_to").select("course_id", "scraped_at", "valid_to", *FIGURES)
+    history = previous_in_series(backward, ["course_id"], "_back", "scraped_at", F.col("_day"), "valid_to")
+    return history.select("course_id", "scraped_at", "valid_to", *FIGURES)
 
 
 def figures_as_of(history: DataFrame, dates: Sequence[str]) -> DataFrame:
@@ -425,5 +436,6 @@ FROM (
 
 def listing_figures_as_of_job(spark: SparkSession, root: str) -> DataFrame:
     """Store the history of all listings' figures, and read from it how they stood at each month's end."""
-    valid, _ = validate(snapshots(spark, root), listed_ids(spark, root))
-    return figures_as_of(written(spark, figure_history(valid), "listing_figure_history"), MONTH_ENDS)
+    snaps = snapshots(spark, root)
+    valid, _ = validate(snaps, listed_ids(spark, root))
+    return figures_as_of(written(spark, figure_history(valid, snaps.count()), "listing_figure_history"), MONTH_ENDS)

@@ -40,3 +40,13 @@ def test_courses_from_csv_files(spark, tmp_path):
     rows = sorted(courses.clean_courses(course_files.courses_from_csv(spark, str(tmp_path))).collect())
     assert [tuple(r)[:8] for r in rows] == [(1, 'A "b", c\nd', True, None, None, 3, 4, "All"), (2, None, False, rows[1].price, 5, None, None, None)]
     assert [(r.subject, r.published_year) for r in rows] == [(None, 2016), ("x", None)] and abs(rows[1].price - 0.1) < 1e-7
+
+
+def test_history_tasks_grow_with_the_snapshots(spark, sf001, monkeypatch):
+    """No task sorts more than its share, and the history does not depend on how it is dealt out."""
+    monkeypatch.setattr(listings, "HISTORY_ROWS_PER_TASK", 100)
+    valid, _ = listings.validate(listings.snapshots(spark, sf001), listings.listed_ids(spark, sf001))
+    dealt = listings.figure_history(valid, 3_650)
+    plan = dealt._jdf.queryExecution().executedPlan().toString()
+    assert "37), REPARTITION_BY_NUM" in plan and "ENSURE_REQUIREMENTS" not in plan.split("REPARTITION_BY_NUM")[0].split("SortAggregate")[-1]
+    assert sorted(map(str, dealt.collect())) == sorted(map(str, listings.figure_history(valid).collect()))
