@@ -7,10 +7,12 @@ together.  All of them work on cleaned records (see ``crops.clean_crops``).
 
 from __future__ import annotations
 
-from pyspark.ml.fpm import FPGrowth
+import math
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from furrow.operators.itemsets import frequent_itemsets
 from furrow.plans.crops import CLEAN_COLUMNS, CROPS_CLEANED_SQL, cleaned_crops
 from furrow.sources.sinks import written
 
@@ -183,10 +185,7 @@ def crop_combinations(spark: SparkSession, crops: DataFrame, percent: int = COMB
     baskets = grown.groupBy("state_name", "district_name", "crop_year").agg(F.collect_set("crop").alias("items"))
     baskets = written(spark, baskets.select("items"), "crop_baskets")
     total = baskets.count()
-    # a little below the limit, which is then applied in whole numbers
-    model = FPGrowth(itemsCol="items", minSupport=max(0.0, percent / 100 - 1e-9)).fit(baskets)
-    sets = model.freqItemsets.where(F.col("freq") * 100 >= F.lit(percent * total))
-    sets = written(spark, sets.select(F.array_sort("items").alias("items"), "freq"), "crop_sets")
+    sets = frequent_itemsets(spark, baskets, math.ceil(percent * total / 100))
     single = sets.where(F.size("items") == 1).select(F.col("items")[0].alias("crop"), (F.col("freq") / total).alias("_share"))
     several = sets.where(F.size("items") > 1).withColumn("crop", F.explode("items")).join(single, "crop")
     support = F.col("freq") / F.lit(total)
