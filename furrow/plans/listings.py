@@ -320,20 +320,34 @@ def listing_price_changes_job(spark: SparkSession, root: str) -> DataFrame:
     return price_changes(snapshots(spark, root))
 
 
-def revenue_by_month(valid: DataFrame, listing_rows: DataFrame) -> DataFrame:
+# Snapshots that one task sorts at a time while listings are followed over time.
+HISTORY_ROWS_PER_TASK = 300_000
+
+
+def dealt_by_day(rows: DataFrame, day: Column, n_rows: int | None) -> DataFrame:
+    """``rows`` with their ``_day``, dealt out by listing and day before they are sorted.
+
+    ``n_rows``, about how many there are, sets the number of tasks, so that a
+    task's memory does not grow with the table.
+    """
+    n_tasks = max(rows.sparkSession.sparkContext.defaultParallelism, math.ceil((n_rows or 0) / HISTORY_ROWS_PER_TASK))
+    return rows.withColumn("_day", day).repartition(n_tasks, "course_id", "_day")
+
+
+def revenue_by_month(valid: DataFrame, listing_rows: DataFrame, n_rows: int | None = None) -> DataFrame:
     """New subscribers and what they paid, per UTC month of scrape and subject.
 
     ``valid`` snapshots break no rule.  A scrape's gain is its subscribers less
     those of the listing's previous scrape with a figure; only gains count, at
-    the price of that scrape.  NULL prices add nothing.
+    the price of that scrape.  NULL prices add nothing.  ``n_rows`` is about the
+    number of snapshots (see ``dealt_by_day``).
     """
     rows = valid.where(F.col("num_subscribers").isNotNull()).select(
         "course_id", "scraped_at", "received_at", "num_subscribers", "price"
     )
-    kept = latest_per_key(rows, ["course_id", "scraped_at"], ["received_at"]).drop("received_at")
-    with_prev = previous_in_series(
-        kept, ["course_id"], "scraped_at", "num_subscribers", utc_date("scraped_at"), "_prev"
-    )
+    dealt = dealt_by_day(rows, utc_date("scraped_at"), n_rows)
+    kept = latest_per_key(dealt, ["course_id", "_day", "scraped_at"], ["received_at"]).drop("received_at")
+    with_prev = previous_in_series(kept, ["course_id"], "scraped_at", "num_subscribers", F.col("_day"), "_prev")
     gain = F.col("num_subscribers").cast("bigint") - F.col("_prev").cast("bigint")
     gains = with_prev.select(
         "course_id", F.trunc(utc_date("scraped_at"), "month").alias("month"), "price", gain.alias("_gain")
@@ -368,30 +382,24 @@ FROM gains LEFT JOIN subjects USING (course_id) WHERE gain > 0 GROUP BY ALL
 
 
 def listing_revenue_by_month_job(spark: SparkSession, root: str) -> DataFrame:
-    valid, _ = validate(snapshots(spark, root), listed_ids(spark, root))
-    return revenue_by_month(valid, read_table(spark, root, "course_listings"))
+    snaps = snapshots(spark, root)
+    valid, _ = validate(snaps, listed_ids(spark, root))
+    return revenue_by_month(valid, read_table(spark, root, "course_listings"), snaps.count())
 
 
 # The figures as they stood when each month of 2017 ended.
 MONTH_ENDS = [*(f"2017-{month:02}-01" for month in range(2, 13)), "2018-01-01"]
 
 
-# Snapshots that one task sorts at a time while the history is made.
-HISTORY_ROWS_PER_TASK = 300_000
-
-
 def figure_history(valid: DataFrame, n_rows: int | None = None) -> DataFrame:
     """Every state of each listing's figures, with the time from ``scraped_at`` up to ``valid_to`` for which it holds.
 
     ``valid`` snapshots break no rule.  Of one scrape the latest arrival
     counts.  The last state has no end.  Arrival order and repeated rows change nothing.
-    Snapshots are dealt out by listing and day before they are sorted.  ``n_rows``,
-    about how many there are, sets the number of tasks, so that a task's memory
-    does not grow with the table.
+    ``n_rows`` is about the number of snapshots (see ``dealt_by_day``).
     """
-    rows = valid.select("course_id", "scraped_at", "received_at", *FIGURES).withColumn("_day", -F.unix_date(utc_date("scraped_at")))
-    n_tasks = max(valid.sparkSession.sparkContext.defaultParallelism, math.ceil((n_rows or 0) / HISTORY_ROWS_PER_TASK))
-    dealt = rows.repartition(n_tasks, "course_id", "_day")
+    rows = valid.select("course_id", "scraped_at", "received_at", *FIGURES)
+    dealt = dealt_by_day(rows, -F.unix_date(utc_date("scraped_at")), n_rows)
     kept = latest_per_key(dealt, ["course_id", "_day", "scraped_at"], ["received_at"])
     # The next scrape is the previous one in reversed time.
     backward = kept.withColumn("_back", -F.unix_micros("scraped_at"))
